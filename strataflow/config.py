@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -118,7 +118,7 @@ class PipelineConfig:
     clock: datetime | None = None
     files_per_load: int = 1
     dedupe_horizon: str = "1 hour"
-    extra: dict = field(default_factory=dict)
+    checkpoint_root: str | None = None
 
     def __post_init__(self) -> None:
         validate_env(self.env)
@@ -133,5 +133,12 @@ class PipelineConfig:
         tables = self.variant.traffic_tables if feed == "traffic" else self.variant.roads_tables
         return f"{self.schema(layer)}.{tables[layer]}"
 
+    def checkpoints(self) -> str:
+        return self.checkpoint_root or f"{self.root}/_checkpoints"
+
     def checkpoint(self, feed: str, layer: str) -> str:
-        return f"{self.root}/_checkpoints/{self.schema(layer)}/{feed}"
+        return f"{self.checkpoints()}/{self.schema(layer)}/{feed}"
+
+    def with_fresh_checkpoints(self) -> "PipelineConfig":
+        """The same environment with a new, empty checkpoint root."""
+        return replace(self, checkpoint_root=f"{self.root}/_checkpoints-{uuid.uuid4().hex[:12]}")

@@ -253,3 +253,35 @@ REWRITE_FILTERED_SQL = FILTER_EQUALS_SQL
 
 def as_table_types(df: DataFrame) -> DataFrame:
     return conform(df, EDUCATION_SCHEMA, by="name")
+
+
+def _chain_sql(last: int) -> str:
+    """SQL stating version ``last`` as a chain of per-version CTEs over the changes."""
+    cols = ["Education_Level", "Employed", "Unemployed", "Industry", "Gender", "Date_Inserted", "dense_rank"]
+    ctes = ["v0 AS (SELECT * FROM education_stats)"]
+    for k in range(1, last + 1):
+        src = (
+            f"(SELECT Line_Number, {', '.join(cols[:-2])}, CAST(Date_Inserted AS DATE) AS Date_Inserted, dense_rank, op "
+            f"FROM education_changes WHERE version = {k})"
+        )
+        ctes.append(f"s{k} AS {src}")
+        assigned = ", ".join(
+            f"CASE WHEN s.op IN ('update', 'upsert') THEN s.{c} ELSE t.{c} END AS {c}" for c in cols
+        )
+        ctes.append(
+            f"v{k} AS ("
+            f"SELECT t.Line_Number, {assigned} FROM v{k - 1} t LEFT JOIN s{k} s ON t.Line_Number = s.Line_Number "
+            f"WHERE s.op IS NULL OR s.op <> 'delete' "
+            f"UNION ALL SELECT s.Line_Number, {', '.join('s.' + c for c in cols)} FROM s{k} s "
+            f"WHERE s.op = 'insert' OR (s.op = 'upsert' AND (s.Line_Number IS NULL OR NOT EXISTS "
+            f"(SELECT 1 FROM v{k - 1} p WHERE p.Line_Number = s.Line_Number))))"
+        )
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM v{last}"
+
+
+EDUCATION_APPLY_CHANGES_SQL = _chain_sql(12)
+READ_AS_OF_VERSION_SQL = _chain_sql(6)
+# 2024-04-01 falls after version 7 (2024-03-25) and before version 8 (2024-04-03).
+READ_AS_OF_TIMESTAMP_SQL = _chain_sql(7)
+RESTORE_VERSION_SQL = _chain_sql(3)
+COMPACT_FILES_SQL = EDUCATION_APPLY_CHANGES_SQL
