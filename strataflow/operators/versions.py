@@ -112,6 +112,9 @@ class VersionedTable:
                 return e
         raise ValueError(f"version {version} does not exist (latest is {entries[-1].version})")
 
+    def exists(self) -> bool:
+        return bool(self._entries())
+
     def current_version(self) -> int:
         return self.entry().version
 

@@ -87,6 +87,8 @@ def finish(query: StreamingQuery, trigger: str | None = AVAILABLE, timeout: floa
                 query.awaitTermination(timeout)
         else:
             query.processAllAvailable()
+    except Exception as err:
+        raise RuntimeError(f"streaming query {query.name or query.id} failed: {err}") from err
     finally:
         if query.isActive:
             query.stop()
