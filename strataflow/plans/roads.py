@@ -62,3 +62,28 @@ SELECT Road_ID, Road_Category, Road_Category_Name,
             WHEN Road_Category_Name LIKE '%Class B%' THEN 'Minor' ELSE 'NA' END AS Road_Type
 FROM (SELECT Road_ID, Road_Category, {_CATEGORY_NAME_SQL} AS Road_Category_Name FROM road_stats)
 """
+
+
+def write_parquet(spark: SparkSession, base: str) -> DataFrame:
+    """Roads rows written to a new folder (fail if it exists), then overwritten; read back.
+
+    A third write in error-if-exists mode is refused and leaves the folder as it was.
+    """
+    from pyspark.errors import AnalysisException
+
+    from strataflow.config import new_run_dir
+
+    rows = table(spark, base, "road_stats")
+    folder = new_run_dir(spark, "roads_parquet")
+    rows.write.mode("errorifexists").parquet(folder)
+    rows.write.mode("overwrite").parquet(folder)
+    try:
+        rows.write.mode("errorifexists").parquet(folder)
+    except AnalysisException:
+        pass
+    else:
+        raise RuntimeError(f"writing to existing folder {folder} should have been refused")
+    return spark.read.parquet(folder)
+
+
+WRITE_PARQUET_SQL = "SELECT * FROM road_stats"

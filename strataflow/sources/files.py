@@ -78,18 +78,36 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     A final line ending does not start another line.
     """
     files = whole_files(spark, path)
-    body = F.regexp_replace(F.col("value"), "\r?\n$", "")
+    body = F.regexp_replace(F.col("value"), "\r?\n\\z", "")
     lines = files.select("file_name", F.posexplode(F.split(body, "\r?\n", -1)).alias("pos", "value"))
     return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "value")
 
 
-def read_json_sql(spark: SparkSession, path: str, where: str | None = None) -> DataFrame:
+def read_json_sql(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Query JSON files in place with SQL, one row per record, without loading a table."""
     clean = path.replace("`", "")
-    sql = f"SELECT * FROM json.`{clean}`"
-    if where:
-        sql += f" WHERE {where}"
-    return spark.sql(sql)
+    select = ", ".join(f"`{c}`" for c in columns) if columns else "*"
+    return spark.sql(f"SELECT {select} FROM json.`{clean}`")
+
+
+def read_spaced_csv(spark: SparkSession, path: str, fields: list[tuple[str, str]]) -> DataFrame:
+    """CSV files whose header spells the columns with spaces, under underscore names.
+
+    Each file's header is checked against the spaced names, so values are
+    bound to the right columns; the result is typed as declared.
+    """
+    from strataflow.schemas import spaced, struct
+
+    schema = struct([(spaced(n), t) for n, t in fields])
+    raw = spark.read.schema(schema).option("header", True).option("enforceSchema", False).option("recursiveFileLookup", True).csv(path)
+    return normalize_headers(raw)
+
+
+def normalize_headers(df: DataFrame) -> DataFrame:
+    """Rename spaced column names to underscore names (``Record ID`` to ``Record_ID``)."""
+    from strataflow.schemas import underscored
+
+    return df.toDF(*[underscored(c) for c in df.columns])
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

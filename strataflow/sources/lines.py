@@ -26,7 +26,7 @@ KEEP = ("file_name", "line_no")
 
 def strip_cr(line: Column) -> Column:
     """Drop one trailing CR: it belongs to a CRLF line ending, not to the data."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def split_fields(line: Column) -> Column:
