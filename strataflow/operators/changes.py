@@ -52,47 +52,48 @@ def delete_rows(df: DataFrame, where: str | Column) -> DataFrame:
     return df.filter(~predicate(where))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if row_count_at_most(df, BROADCAST_ROW_LIMIT) else df
+def maybe_broadcast(df: DataFrame, small: bool | None = None) -> DataFrame:
+    """Broadcast hint for a side proven small (``small``), or checked by counting."""
+    if small is None:
+        small = row_count_at_most(df, BROADCAST_ROW_LIMIT)
+    return F.broadcast(df) if small else df
 
 
-def ambiguous_keys(source: DataFrame, keys: Sequence[str], target: DataFrame | None = None) -> DataFrame:
-    """Non-NULL source keys named more than once (and present in ``target`` if given)."""
-    dup = source.filter(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
-    dup = dup.groupBy(*keys).count().filter(F.col("count") > 1).drop("count")
-    if target is not None:
-        dup = dup.join(_small(target.select(*keys).distinct()), list(keys), "left_semi")
-    return dup
+def not_null(keys: Sequence[str]) -> str:
+    return " AND ".join(f"`{k}` IS NOT NULL" for k in keys)
+
 
+def duplicate_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Non-NULL keys named by more than one source row."""
+    return source.filter(not_null(keys)).groupBy(*keys).count().filter(F.col("count") > 1).drop("count")
 
-def check_unambiguous(source: DataFrame, keys: Sequence[str], target: DataFrame | None = None) -> None:
-    """Raise if one target row would match two source rows."""
-    bad = ambiguous_keys(source, keys, target).limit(1).collect()
-    if bad:
-        raise ValueError(f"ambiguous change: key {bad[0].asDict()} matches more than one source row")
 
+def check_unambiguous(source: DataFrame, keys: Sequence[str], target: DataFrame | None = None, small: bool | None = None) -> None:
+    """Raise if one target row would match two source rows (or, without a target, any repeat)."""
+    dup = duplicate_keys(source, keys).limit(1000).collect()
+    if not dup:
+        return
+    if target is not None:
+        found = target.select(*keys).join(maybe_broadcast(source.sparkSession.createDataFrame(dup), True), list(keys), "left_semi").limit(1).collect()
+        if not found:
+            return
+        dup = found
+    raise ValueError(f"ambiguous change: key {dup[0].asDict()} matches more than one source row")
 
-def merge_matched(target: DataFrame, source: DataFrame, keys: Sequence[str], insert: bool) -> tuple[DataFrame, DataFrame | None]:
-    """Matched target rows take every source value (NULLs overwrite).
 
-    Returns the rewritten target rows and, if ``insert``, the source rows that
-    match nothing (NULL keys never match) and must be appended.
-    """
+def merge_values(target: DataFrame, source: DataFrame, keys: Sequence[str], small: bool | None = None) -> DataFrame:
+    """Target rows with every value of their matching source row (NULLs overwrite)."""
     values = [c for c in target.columns if c not in keys]
-    src = source.select(*keys, *[F.col(c).alias(f"_src_{c}") for c in values]).withColumn("_matched", F.lit(True))
-    src_side = _small(src.filter(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
-    joined = target.join(src_side, list(keys), "left")
-    rewritten = joined.select(
+    src = source.filter(not_null(keys)).select(*keys, *[F.col(c).alias(f"_src_{c}") for c in values]).withColumn("_matched", F.lit(True))
+    joined = target.join(maybe_broadcast(src, small), list(keys), "left")
+    return joined.select(
         *[
             F.col(c) if c in keys else F.when(F.col("_matched"), F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c)
             for c in target.columns
         ]
     )
-    if not insert:
-        return rewritten, None
-    # Keys of the (small) source that exist in the target: a semi join that
-    # scans only the target's key columns, with the source side broadcast.
-    source_keys = source.select(*keys).filter(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)).distinct()
-    found = target.select(*keys).join(_small(source_keys), list(keys), "left_semi").distinct()
-    unmatched = source.join(_small(found), list(keys), "left_anti")
-    return rewritten, unmatched.select(*target.columns)
+
+
+def unmatched_rows(source: DataFrame, found_keys: DataFrame, keys: Sequence[str], small: bool | None = None) -> DataFrame:
+    """Source rows whose key is not among ``found_keys``; NULL keys never match."""
+    return source.join(maybe_broadcast(found_keys, small), list(keys), "left_anti")

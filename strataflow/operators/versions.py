@@ -86,9 +86,20 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.log = f"{self.root}/_log"
         self.data = f"{self.root}/data"
+        self._known: list[Entry] | None = None
 
     # ---- log -------------------------------------------------------------
     def _entries(self) -> list[Entry]:
+        """Log entries, oldest first; read once, then kept up to date by this writer."""
+        if self._known is None:
+            self._known = self._read_log()
+        return list(self._known)
+
+    def refresh(self) -> None:
+        """Forget the cached log, e.g. after another session wrote to the table."""
+        self._known = None
+
+    def _read_log(self) -> list[Entry]:
         try:
             rows = self.spark.read.schema(LOG_SCHEMA).json(f"{self.log}/*").collect()
         except Exception as exc:  # no log yet
@@ -132,6 +143,7 @@ class VersionedTable:
         row = (version, _micros(committed_at), operation, list(folders), json.dumps(schema.jsonValue()), source_rows, json.dumps(parameters or {}))
         # errorifexists: a version number is committed once; a racing writer fails here.
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("errorifexists").json(f"{self.log}/{version:010d}")
+        self._known = entries + [Entry(version, row[1], operation, list(folders), schema, source_rows)]
         return version
 
     def _new_folder(self) -> str:
@@ -263,42 +275,61 @@ class VersionedTable:
         rows = changes.delete_rows(self._scan(touched, e.schema), where) if touched else None
         return self._rewrite(e, touched, rows, "DELETE", committed_at, None)
 
-    def _matching(self, e: Entry, source: DataFrame, keys: Sequence[str]) -> list[str]:
-        src_keys = source.select(*keys).filter(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)).distinct()
-        small = changes._small(src_keys)
-        return self._touched(e, self._with_path(e).join(small, list(keys), "left_semi"))
+    def _matched(self, e: Entry, source: DataFrame, keys: Sequence[str], small: bool | None) -> DataFrame:
+        """(folder, key) of every stored row whose key a source row names.
+
+        Only the key columns of the table are scanned; the source keys are
+        broadcast when small, so the table is never shuffled.
+        """
+        src_keys = source.select(*keys).filter(changes.not_null(keys)).distinct()
+        rows = self._scan(e.folders, e.schema).select(*keys, F.col("_metadata.file_path").alias("_path"))
+        return rows.join(changes.maybe_broadcast(src_keys, small), list(keys), "left_semi")
 
-    def upsert(self, source: DataFrame, keys: Sequence[str], committed_at: datetime | None = None, source_rows: int | None = None, insert: bool = True, operation: str = "MERGE") -> int:
+    def upsert(
+        self,
+        source: DataFrame,
+        keys: Sequence[str],
+        committed_at: datetime | None = None,
+        source_rows: int | None = None,
+        insert: bool = True,
+        operation: str = "MERGE",
+        checked: bool = False,
+    ) -> int:
         """Update matched rows with every source value, insert the unmatched.
 
         NULL keys never match. A target row matching two source rows is an
-        error and nothing is written.
+        error and nothing is written. Only folders holding matched rows are
+        rewritten.
         """
         e = self.entry()
+        small = source_rows is not None and source_rows <= changes.BROADCAST_ROW_LIMIT
+        small = small or None
         source = changes.conform(source, e.schema, by="name")
-        current = self._scan(e.folders, e.schema)
-        changes.check_unambiguous(source, keys, current)
-        touched = self._matching(e, source, keys)
-        parts = []
-        if touched:
-            rewritten, _ = changes.merge_matched(self._scan(touched, e.schema), source, keys, insert=False)
-            parts.append(rewritten)
-        if insert:
-            _, inserts = changes.merge_matched(current, source, keys, insert=True)
-            parts.append(inserts)
-        rows = None
-        if parts:
-            rows = parts[0]
-            for p in parts[1:]:
-                rows = rows.unionByName(p)
-        return self._rewrite(e, touched, rows, operation, committed_at, source_rows)
+        if not checked:
+            changes.check_unambiguous(source, keys, self._scan(e.folders, e.schema), small)
+        matched = self._matched(e, source, keys, small).persist()
+        try:
+            touched = self._touched(e, matched)
+            parts = []
+            if touched:
+                parts.append(changes.merge_values(self._scan(touched, e.schema), source, keys, small))
+            if insert:
+                found = matched.select(*keys).distinct()
+                parts.append(changes.unmatched_rows(source, found, keys, small).select(*e.schema.fieldNames()))
+            rows = None
+            for p in parts:
+                rows = p if rows is None else rows.unionByName(p)
+            return self._rewrite(e, touched, rows, operation, committed_at, source_rows)
+        finally:
+            matched.unpersist()
 
     def delete_keys(self, source: DataFrame, keys: Sequence[str], committed_at: datetime | None = None, source_rows: int | None = None) -> int:
         """Delete every row whose key appears in ``source``."""
         e = self.entry()
-        src_keys = source.select(*keys).filter(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)).distinct()
-        touched = self._matching(e, source, keys)
-        rows = self._scan(touched, e.schema).join(changes._small(src_keys), list(keys), "left_anti") if touched else None
+        small = (source_rows is not None and source_rows <= changes.BROADCAST_ROW_LIMIT) or None
+        src_keys = source.select(*keys).filter(changes.not_null(keys)).distinct()
+        touched = self._touched(e, self._matched(e, source, keys, small))
+        rows = self._scan(touched, e.schema).join(changes.maybe_broadcast(src_keys, small), list(keys), "left_anti") if touched else None
         return self._rewrite(e, touched, rows, "DELETE", committed_at, source_rows)
 
     def restore(self, version: int, committed_at: datetime | None = None) -> int:
@@ -369,19 +400,25 @@ def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     schema = FILE_SCHEMA
     if not folders:
         return spark.createDataFrame([], schema)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(*folders)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(list(folders))
     return files.select("path", F.col("length").alias("size"), F.col("modificationTime").alias("modification_time"))
 
 
-def _remove(rows) -> None:
-    from pyarrow import fs
+def remove_folders(spark: SparkSession, folders: Sequence[str]) -> None:
+    """Delete folders on the executors, one task per slice of the list.
+
+    The task function is self-contained so that executors need only pyarrow.
+    """
 
-    for r in rows:
-        filesystem, path = fs.FileSystem.from_uri(r.folder if "://" in r.folder else "file://" + _norm(r.folder))
-        filesystem.delete_dir(path)
+    def remove(rows) -> None:
+        import re as _re
 
+        from pyarrow import fs
+
+        for r in rows:
+            uri = r.folder if "://" in r.folder else "file://" + _re.sub(r"^(file:)?/*", "/", r.folder)
+            filesystem, path = fs.FileSystem.from_uri(uri)
+            filesystem.delete_dir(path)
 
-def remove_folders(spark: SparkSession, folders: Sequence[str]) -> None:
-    """Delete folders on the executors, one task per slice of the list."""
     if folders:
-        spark.createDataFrame([(f,) for f in folders], "folder STRING").foreachPartition(_remove)
+        spark.createDataFrame([(f,) for f in folders], "folder STRING").foreachPartition(remove)

@@ -67,24 +67,35 @@ def changes_of(spark: SparkSession, base: str, version: int) -> DataFrame:
     return table(spark, base, "education_changes").filter(F.col("version") == version)
 
 
-def apply_version(t: VersionedTable, changes: DataFrame) -> int:
+def version_summary(spark: SparkSession, base: str) -> list:
+    """(version, op, committed_at, rows) of every change version, in order; one small job."""
+    return (
+        table(spark, base, "education_changes")
+        .groupBy("version")
+        .agg(F.first("op").alias("op"), F.first("committed_at").alias("at"), F.count(F.lit(1)).alias("n"))
+        .orderBy("version")
+        .collect()
+    )
+
+
+def apply_version(t: VersionedTable, changes: DataFrame, summary=None) -> int:
     """Apply one change version (all rows share op and committed_at)."""
-    head = changes.select("op", "committed_at").limit(1).collect()
-    if not head:
+    head = summary or changes.agg(F.first("op").alias("op"), F.first("committed_at").alias("at"), F.count(F.lit(1)).alias("n")).first()
+    if not head or not head.n:
         raise ValueError("empty change version")
-    op, at = head[0].op, head[0].committed_at
-    n = changes.count()
+    op, at, n = head.op, head.at, head.n
     rows = changes.select(*EDUCATION_COLUMNS)
+    if op != "insert":
+        from strataflow.operators.changes import check_unambiguous
+
+        check_unambiguous(rows, KEY)
     if op == "insert":
         return t.append(rows, by="name", committed_at=at, source_rows=n)
     if op == "update":
-        return t.upsert(rows, KEY, committed_at=at, source_rows=n, insert=False, operation="UPDATE")
+        return t.upsert(rows, KEY, committed_at=at, source_rows=n, insert=False, operation="UPDATE", checked=True)
     if op == "upsert":
-        return t.upsert(rows, KEY, committed_at=at, source_rows=n)
+        return t.upsert(rows, KEY, committed_at=at, source_rows=n, checked=True)
     if op == "delete":
-        from strataflow.operators.changes import check_unambiguous
-
-        check_unambiguous(rows, KEY)
         return t.delete_keys(rows, KEY, committed_at=at, source_rows=n)
     raise ValueError(f"unknown change operation {op!r}")
 
@@ -92,11 +103,10 @@ def apply_version(t: VersionedTable, changes: DataFrame) -> int:
 def build_history(spark: SparkSession, base: str, upto: int | None = None, label: str = "education") -> VersionedTable:
     """Version 0 from education_stats, then every change version in order."""
     t = new_table(spark, base, label)
-    versions = [r.version for r in table(spark, base, "education_changes").select("version").distinct().orderBy("version").collect()]
-    for v in versions:
-        if upto is not None and v > upto:
+    for head in version_summary(spark, base):
+        if upto is not None and head.version > upto:
             break
-        apply_version(t, changes_of(spark, base, v))
+        apply_version(t, changes_of(spark, base, head.version), head)
     return t
 
 
@@ -154,13 +164,13 @@ WITH src AS (SELECT Line_Number, Education_Level, Employed, Unemployed, Industry
                     CAST(Date_Inserted AS DATE) AS Date_Inserted, dense_rank
              FROM education_changes WHERE version = 4)
 SELECT t.Line_Number,
-       CASE WHEN s.Line_Number IS NOT NULL THEN s.Education_Level ELSE t.Education_Level END,
-       CASE WHEN s.Line_Number IS NOT NULL THEN s.Employed ELSE t.Employed END,
-       CASE WHEN s.Line_Number IS NOT NULL THEN s.Unemployed ELSE t.Unemployed END,
-       CASE WHEN s.Line_Number IS NOT NULL THEN s.Industry ELSE t.Industry END,
-       CASE WHEN s.Line_Number IS NOT NULL THEN s.Gender ELSE t.Gender END,
-       CASE WHEN s.Line_Number IS NOT NULL THEN s.Date_Inserted ELSE t.Date_Inserted END,
-       CASE WHEN s.Line_Number IS NOT NULL THEN s.dense_rank ELSE t.dense_rank END
+       CASE WHEN s.Line_Number IS NOT NULL THEN s.Education_Level ELSE t.Education_Level END AS Education_Level,
+       CASE WHEN s.Line_Number IS NOT NULL THEN s.Employed ELSE t.Employed END AS Employed,
+       CASE WHEN s.Line_Number IS NOT NULL THEN s.Unemployed ELSE t.Unemployed END AS Unemployed,
+       CASE WHEN s.Line_Number IS NOT NULL THEN s.Industry ELSE t.Industry END AS Industry,
+       CASE WHEN s.Line_Number IS NOT NULL THEN s.Gender ELSE t.Gender END AS Gender,
+       CASE WHEN s.Line_Number IS NOT NULL THEN s.Date_Inserted ELSE t.Date_Inserted END AS Date_Inserted,
+       CASE WHEN s.Line_Number IS NOT NULL THEN s.dense_rank ELSE t.dense_rank END AS dense_rank
 FROM education_stats t LEFT JOIN src s ON t.Line_Number = s.Line_Number
 UNION ALL
 SELECT s.* FROM src s
