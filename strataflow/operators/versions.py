@@ -371,7 +371,18 @@ class VersionedTable:
             for f in e.folders:
                 if _norm(f).startswith(own):
                     seen.setdefault(_norm(f), f)
-        return [f for n, f in seen.items() if n not in keep]
+        gone = self._removed()
+        return [f for n, f in seen.items() if n not in keep and n not in gone]
+
+    def _removed(self) -> set[str]:
+        """Folders an earlier retention pass already removed."""
+        try:
+            rows = self.spark.read.schema("folder STRING").json(f"{self.root}/_removed").collect()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return set()
+            raise
+        return {_norm(r.folder) for r in rows}
 
     def expire(self, hours: float = MIN_RETENTION_HOURS, dry_run: bool = False, force: bool = False, now: datetime | None = None) -> DataFrame:
         """Files retention removes (dry run: would remove). Only this table's own folders go."""
@@ -383,6 +394,7 @@ class VersionedTable:
         record = f"{self.root}/_expired/{uuid.uuid4().hex}"
         listed.write.parquet(record)
         remove_folders(self.spark, folders)
+        self.spark.createDataFrame([(f,) for f in folders], "folder STRING").coalesce(1).write.mode("append").json(f"{self.root}/_removed")
         return self.spark.read.parquet(record)
 
 
