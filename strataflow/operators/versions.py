@@ -7,8 +7,8 @@ schema it recorded, so old versions stay readable after later changes and a
 write that failed before its entry is never visible. Appends list the earlier
 folders plus the new one; updates, deletes and upserts rewrite only the
 folders holding affected rows (copy-on-write). The log itself is a folder of
-one-line JSON files written with Spark, one per version; a version number can
-be taken only once.
+one-line JSON files, one per version, written from the driver (they are a few
+hundred bytes); a version number can be taken only once.
 
 Limits: one writer per table; a versioned table is not a streaming source.
 """
@@ -61,6 +61,32 @@ def parse_instant(value: str | datetime) -> datetime:
     return ts if ts.tzinfo else ts.replace(tzinfo=timezone.utc)
 
 
+def _filesystem(path: str):
+    """pyarrow filesystem and path for a local path or a URI (hdfs://, s3://, ...)."""
+    from pyarrow import fs
+
+    uri = path if "://" in path else "file://" + _norm(path)
+    return fs.FileSystem.from_uri(uri)
+
+
+def _publish(path: str, text: str) -> None:
+    """Write a small file once: staged under a temporary name, then renamed into place.
+
+    A version number can be taken only once: an existing entry is never replaced.
+    """
+    from pyarrow import fs
+
+    filesystem, target = _filesystem(path)
+    if filesystem.get_file_info(target).type != fs.FileType.NotFound:
+        raise FileExistsError(f"{path} is already committed; another writer changed the table")
+    parent = target.rsplit("/", 1)[0]
+    filesystem.create_dir(parent, recursive=True)
+    staged = f"{parent}/.{uuid.uuid4().hex}.tmp"
+    with filesystem.open_output_stream(staged) as f:
+        f.write(text.encode("utf-8"))
+    filesystem.move(staged, target)
+
+
 def _norm(path: str) -> str:
     """Path without scheme or trailing slash, for comparing folder names."""
     p = re.sub(r"^file:", "", path)
@@ -100,16 +126,19 @@ class VersionedTable:
         self._known = None
 
     def _read_log(self) -> list[Entry]:
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).json(f"{self.log}/*").collect()
-        except Exception as exc:  # no log yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        out = [
-            Entry(r.version, r.committed_us, r.operation, list(r.folders or []), T.StructType.fromJson(json.loads(r.schema_json)), r.source_rows)
-            for r in rows
-        ]
+        filesystem, path = _filesystem(self.log)
+        from pyarrow import fs
+
+        infos = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        out = []
+        for info in infos:
+            if not info.base_name.endswith(".json"):
+                continue
+            with filesystem.open_input_stream(info.path) as f:
+                r = json.loads(f.read().decode("utf-8"))
+            out.append(
+                Entry(r["version"], r["committed_us"], r["operation"], list(r["folders"]), T.StructType.fromJson(json.loads(r["schema_json"])), r.get("source_rows"))
+            )
         return sorted(out, key=lambda e: e.version)
 
     def entry(self, version: int | None = None) -> Entry:
@@ -140,10 +169,17 @@ class VersionedTable:
     ) -> int:
         entries = self._entries()
         version = entries[-1].version + 1 if entries else 0
-        row = (version, _micros(committed_at), operation, list(folders), json.dumps(schema.jsonValue()), source_rows, json.dumps(parameters or {}))
-        # errorifexists: a version number is committed once; a racing writer fails here.
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("errorifexists").json(f"{self.log}/{version:010d}")
-        self._known = entries + [Entry(version, row[1], operation, list(folders), schema, source_rows)]
+        record = {
+            "version": version,
+            "committed_us": _micros(committed_at),
+            "operation": operation,
+            "folders": list(folders),
+            "schema_json": json.dumps(schema.jsonValue()),
+            "source_rows": source_rows,
+            "parameters": json.dumps(parameters or {}),
+        }
+        _publish(f"{self.log}/{version:010d}.json", json.dumps(record))
+        self._known = entries + [Entry(version, record["committed_us"], operation, list(folders), schema, source_rows)]
         return version
 
     def _new_folder(self) -> str:
@@ -182,7 +218,8 @@ class VersionedTable:
 
     def history(self) -> DataFrame:
         """One row per version: version, committed_at, operation, source_rows."""
-        log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.log}/*")
+        rows = [(e.version, e.committed_us, e.operation, list(e.folders), None, e.source_rows, None) for e in self._entries()]
+        log = self.spark.createDataFrame(rows, LOG_SCHEMA)
         return log.select(
             "version",
             F.timestamp_micros("committed_us").alias("committed_at"),

@@ -43,3 +43,18 @@ def write_file(path, text, mtime_ns=None):
         f.write(text)
     if mtime_ns is not None:
         os.utime(path, ns=(mtime_ns, mtime_ns))
+
+
+def assert_same_as_sql(df, base, sql, label=""):
+    """The rows of ``df`` equal those of ``sql`` as multisets, compared inside DuckDB."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
+    got = df.toPandas()
+    con.register("got", got)
+    con.execute(f"CREATE TABLE want AS {sql}")
+    assert list(got.columns) == [c[0] for c in con.execute("DESCRIBE want").fetchall()], label
+    extra = con.execute("SELECT count(*) FROM (SELECT * FROM got EXCEPT ALL SELECT * FROM want)").fetchall()[0][0]
+    missing = con.execute("SELECT count(*) FROM (SELECT * FROM want EXCEPT ALL SELECT * FROM got)").fetchall()[0][0]
+    assert (extra, missing) == (0, 0), f"{label}: {extra} unexpected rows, {missing} missing rows"

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from helpers import bag, duck_rows
+from helpers import assert_same_as_sql, bag, duck_rows
 from strataflow.plans import education, education_files, feeds, roads, traffic
 
 MODULES = [traffic, roads, education, education_files, feeds]
@@ -32,8 +32,7 @@ def test_matches_reference_sql(spark, data_dir, module, name):
         folders = folders[:1]
     for base in folders:
         got = getattr(module, name)(spark, base)
-        want = duck_rows(base, getattr(module, f"{name.upper()}_SQL"))
-        assert bag(got.collect()) == bag(want), f"{name} at {base}"
+        assert_same_as_sql(got, base, getattr(module, f"{name.upper()}_SQL"), f"{name} at {base}")
 
 
 def test_range_lookup_sorted_and_numeric(spark, data_dir):
