@@ -45,6 +45,19 @@ def salted_join(
     return big_s.join(small_s, cond, how).drop(big_s["_salt"]).drop(small_s["_salt"])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all task slots if it has fewer partitions.
+
+    A many-to-many join multiplies every input row; when the input is a few
+    splits (a small file), that output would otherwise come from a few tasks.
+    Large inputs already have more splits than slots and pass unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def dimension_join(
     big: DataFrame,
     small: DataFrame,
@@ -54,6 +67,7 @@ def dimension_join(
     salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
     """Join ``big`` to ``small``: broadcast if small is proven small, else salt."""
+    big = spread(big)
     if row_count_at_most(small, limit):
         cond = None
         for left, right in on:

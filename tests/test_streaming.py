@@ -119,14 +119,15 @@ def test_incremental_ingest_reads_each_file_once(spark, tmp):
     assert got == [("x/a.csv", 1), ("x/a.csv", 1), ("x/b.csv", 2)]
 
 
-def test_quality_join_matches_late_rows(spark, tmp):
+@pytest.mark.parametrize("join", ["delta", "stream"])
+def test_quality_join_matches_late_rows(spark, tmp, join):
     traffic, roads = f"{tmp}/traffic", f"{tmp}/roads"
-    job = quality.QualityJob(env=f"q{uuid.uuid4().hex[:8]}", root=f"{tmp}/q", salts=4)
+    job = quality.QualityJob(env=f"q{uuid.uuid4().hex[:8]}", root=f"{tmp}/q", salts=4, join=join)
     header = ",".join(ROADS_HEADER)
     land(traffic, "t1.csv", [traffic_line(1, cat=1), traffic_line(2, cat=1, year=""), traffic_line(3, cat=6)])
     land(roads, "r1.csv", ["10,2,PM,1,North,1,1,1"], header)
     quality.refresh(spark, job, traffic, roads)
-    assert spark.table(job.table("final_gold")).count() == 0
+    assert quality.final_rows(spark, job).count() == 0
     # a road of category 1 arrives later and must meet the earlier traffic row
     land(roads, "r2.csv", ["11,1,TM,1,North,1,1,1", "12,1,TM,1,,1,1,1"], header)
     report = {r.table_name: (r.rows_written, r.rows_dropped) for r in quality.refresh(spark, job, traffic, roads).collect()}
@@ -134,7 +135,7 @@ def test_quality_join_matches_late_rows(spark, tmp):
         "raw_traffic_dl": (3, 0), "raw_roads_dl": (3, 0), "traffic_cleaned_dl": (2, 1),
         "roads_cleaned_dl": (2, 1), "final_gold": (1, 0),
     }
-    assert [(r.Record_ID, r.Road_ID) for r in spark.table(job.table("final_gold")).collect()] == [(1, 11)]
+    assert [(r.Record_ID, r.Road_ID) for r in quality.final_rows(spark, job).collect()] == [(1, 11)]
     again = {r.table_name: (r.rows_written, r.rows_dropped) for r in quality.refresh(spark, job, traffic, roads).collect()}
     assert again == report
 
