@@ -52,6 +52,8 @@ def spread(df: DataFrame) -> DataFrame:
     splits (a small file), that output would otherwise come from a few tasks.
     Large inputs already have more splits than slots and pass unchanged.
     """
+    if df.isStreaming:
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)

@@ -164,3 +164,53 @@ SELECT 'roads_cleaned_dl', 'valid_Record1',
        count(*) FILTER (WHERE Region_Name IS NOT NULL), count(*) FILTER (WHERE Region_Name IS NULL)
 FROM road_stats
 """
+
+
+def gold_measures(spark: SparkSession, base: str, text_fill: str = "Unknown") -> DataFrame:
+    """Gold traffic measures computed in one batch over the landing table.
+
+    The same steps as the layered pipeline: repeats within one landing file
+    dropped (before the fill), NULLs filled, electric and motor counts and
+    vehicle intensity added. Timestamps are left out.
+    """
+    from strataflow.functions.cleaning import fill_nulls
+
+    t = table(spark, base, "traffic_counts")
+    rows = as_bronze_types(t.dropDuplicates([*[n for n, _ in TRAFFIC_FIELDS], "source_file"]))
+    rows = fill_nulls(rows, text=text_fill, number=0)
+    rows = tf.with_motor_count(tf.with_electric_count(rows))
+    return tf.with_intensity(rows)
+
+
+def intensity_by_region(spark: SparkSession, base: str) -> DataFrame:
+    """Gold reporting: per region and count year, counts, motor vehicles and intensity.
+
+    One row per (Region_name, Year) of the gold measures: rows, total motor
+    vehicles, mean vehicle intensity over rows with a length, and the share of
+    rows without one (both rounded to six decimals). Aggregated map-side first, so a hot region is combined
+    before the shuffle.
+    """
+    g = gold_measures(spark, base)
+    return g.groupBy("Region_name", "Year").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("Motor_Vehicles_Count").alias("motor_vehicles"),
+        F.round(F.avg("Vehicle_Intensity"), 6).alias("mean_intensity"),
+        F.round(F.count_if(F.col("Vehicle_Intensity").isNull()) / F.count(F.lit(1)), 6).alias("share_without_length"),
+    )
+
+
+INTENSITY_BY_REGION_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT {", ".join(f"CAST({n} AS {t.upper()}) AS {n}" for n, t in TRAFFIC_FIELDS)}, source_file FROM traffic_counts
+), f AS (
+  SELECT coalesce(Region_name, 'Unknown') AS Region_name, coalesce(Year, 0) AS Year,
+         coalesce(EV_Car, 0) + coalesce(EV_Bike, 0) + coalesce(Two_wheeled_motor_vehicles, 0) + coalesce(Cars_and_taxis, 0)
+         + coalesce(Buses_and_coaches, 0) + coalesce(LGV_Type, 0) + coalesce(HGV_Type, 0) AS motor,
+         coalesce(Link_length_km, 0) AS len
+  FROM d
+)
+SELECT Region_name, Year, count(*) AS rows, CAST(sum(motor) AS BIGINT) AS motor_vehicles,
+       round(avg(CAST(motor AS DOUBLE) / nullif(len, 0)), 6) AS mean_intensity,
+       round(count(*) FILTER (WHERE len = 0) / count(*), 6) AS share_without_length
+FROM f GROUP BY Region_name, Year
+"""
