@@ -207,12 +207,18 @@ class VersionedTable:
         e = self.entry(version)
         return self._scan(e.folders, e.schema)
 
-    def version_at(self, timestamp: str | datetime) -> int:
-        """Highest version whose commit time is at or before ``timestamp``."""
+    def version_at(self, timestamp: str | datetime, fallback: int | None = None) -> int:
+        """Highest version whose commit time is at or before ``timestamp``.
+
+        A time before every commit is an error unless ``fallback`` names the
+        version to read instead.
+        """
         t = _micros(parse_instant(timestamp))
         entries = self._entries()
         eligible = [e.version for e in entries if e.committed_us <= t]
         if not eligible:
+            if fallback is not None:
+                return fallback
             raise ValueError(f"{timestamp} is before the first version of {self.root}")
         return max(eligible)
 

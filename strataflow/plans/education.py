@@ -196,12 +196,9 @@ def read_as_of_version(spark: SparkSession, base: str, version: int = 6) -> Data
 def read_as_of_timestamp(spark: SparkSession, base: str, at: str = "2024-04-01 00:00:00") -> DataFrame:
     """The last version committed at or before ``at`` (version 0 if none)."""
     t = build_history(spark, base, label="asof_time")
-    changes = [e for e in t._entries() if e.version > 0]
-    from strataflow.operators.versions import _micros, parse_instant
-
-    cut = _micros(parse_instant(at))
-    eligible = [e.version for e in changes if e.committed_us <= cut]
-    return t.read(version=max(eligible) if eligible else 0)
+    # Version 0 is stamped when the table is created here, after the change
+    # versions' own commit times; a time before every change reads version 0.
+    return t.read(version=t.version_at(at, fallback=0))
 
 
 def restore_version(spark: SparkSession, base: str, version: int = 3) -> DataFrame:

@@ -5,9 +5,9 @@ import os
 import pytest
 
 from helpers import assert_same_as_sql, bag, duck_rows
-from strataflow.plans import education, education_files, feeds, roads, traffic
+from strataflow.plans import education, education_files, feeds, roads, tables, traffic
 
-MODULES = [traffic, roads, education, education_files, feeds]
+MODULES = [traffic, roads, education, education_files, feeds, tables]
 CASES = [
     (m, name[:-4].lower())
     for m in MODULES
