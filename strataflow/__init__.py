@@ -5,5 +5,3 @@ deduplication, null handling, quality rules and derived measures. Tables can
 also be kept as versioned Parquet snapshots with updates, deletes, upserts,
 time travel, compaction and retention, all as DataFrame jobs.
 """
-
-__all__ = ["config", "schemas"]

@@ -13,10 +13,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from strataflow.config import new_run_dir
-from strataflow.operators.changes import conform
-from strataflow.operators.versions import VersionedTable, list_files
+from strataflow.operators.changes import check_unambiguous
+from strataflow.operators.versions import VersionedTable
 from strataflow.plans import table
-from strataflow.schemas import EDUCATION_COLUMNS, EDUCATION_SCHEMA
+from strataflow.schemas import EDUCATION_COLUMNS
 
 KEY = ["Line_Number"]
 OPERATIONS = {"insert": "WRITE", "update": "UPDATE", "delete": "DELETE", "upsert": "MERGE"}
@@ -86,8 +86,6 @@ def apply_version(t: VersionedTable, changes: DataFrame, summary=None) -> int:
     op, at, n = head.op, head.at, head.n
     rows = changes.select(*EDUCATION_COLUMNS)
     if op != "insert":
-        from strataflow.operators.changes import check_unambiguous
-
         check_unambiguous(rows, KEY)
     if op == "insert":
         return t.append(rows, by="name", committed_at=at, source_rows=n)
@@ -258,9 +256,6 @@ def rewrite_filtered(spark: SparkSession, base: str, level: str = "High School")
 REWRITE_FILTERED_SQL = FILTER_EQUALS_SQL
 
 
-def as_table_types(df: DataFrame) -> DataFrame:
-    return conform(df, EDUCATION_SCHEMA, by="name")
-
 
 def _chain_sql(last: int) -> str:
     """SQL stating version ``last`` as a chain of per-version CTEs over the changes."""
