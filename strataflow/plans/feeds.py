@@ -88,3 +88,34 @@ def create_table_as(spark: SparkSession, base: str, name: str | None = None) ->
 def citizens_positional(rows: DataFrame) -> DataFrame:
     """Citizens data lines under the declared positional schema (Citizens INT)."""
     return L.parse_by_position(rows, CITIZENS_POSITIONAL)
+
+
+def _education_fields_sql(where_header: str | None = None) -> str:
+    """Education data lines split at commas (the feed has no quoted fields)."""
+    header_filter = ""
+    if where_header:
+        header_filter = (
+            " AND file_name IN (SELECT file_name FROM landing_lines WHERE feed = 'education' AND line_no = 1"
+            f" AND regexp_replace(line, '\\r$', '') = '{where_header}')"
+        )
+    return (
+        "SELECT file_name, line_no, string_split(regexp_replace(line, '\\r$', ''), ',') AS f FROM landing_lines "
+        f"WHERE feed = 'education' AND line_no > 1 AND regexp_replace(line, '\\r$', '') <> ''{header_filter}"
+    )
+
+
+def _typed_fields_sql() -> str:
+    cols = []
+    for i, (name, sql_type) in enumerate(EDUCATION_CSV_TYPED, 1):
+        text = f"nullif(f[{i}], '')"
+        cols.append(f"{text} AS {name}" if sql_type == "string" else f"TRY_CAST(trim({text}) AS {sql_type.upper()}) AS {name}")
+    return ", ".join(cols)
+
+
+SCAN_CSV_TYPED_SQL = f"SELECT file_name, line_no, {_typed_fields_sql()} FROM ({_education_fields_sql()})"
+SCAN_CSV_STRINGS_SQL = (
+    "SELECT file_name, line_no, "
+    + ", ".join(f"nullif(f[{i}], '') AS {n}" for i, n in enumerate(EDUCATION_CSV_HEADER, 1))
+    + f" FROM ({_education_fields_sql(BASE_EDUCATION_HEADER)})"
+)
+CREATE_TABLE_AS_SQL = f"SELECT {_typed_fields_sql()} FROM ({_education_fields_sql(BASE_EDUCATION_HEADER)})"
