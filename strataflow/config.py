@@ -107,8 +107,9 @@ class PipelineConfig:
     ``root`` holds one folder per layer (table data) and a separate
     ``_checkpoints`` tree, never inside a landing folder. ``clock`` fixes the
     audit timestamps for tests; by default each load stamps its own time.
-    ``files_per_load`` bounds how many landing files one bronze micro-batch
-    takes; 1 makes every landing file its own delivery with its own
+    ``state_partitions`` sizes the dedupe state of the silver layer on its
+    first run (default: the session's shuffle partitions). ``files_per_load``
+    bounds how many landing files one bronze micro-batch takes; 1 makes every landing file its own delivery with its own
     ``Extract_Time``, which is what keeps copies in different files apart.
     """
 
@@ -119,6 +120,7 @@ class PipelineConfig:
     files_per_load: int = 1
     dedupe_horizon: str = "1 hour"
     checkpoint_root: str | None = None
+    state_partitions: int | None = None
 
     def __post_init__(self) -> None:
         validate_env(self.env)

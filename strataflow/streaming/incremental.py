@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from strataflow.sources.files import relative_name, stream_csv
-from strataflow.streaming.writers import AVAILABLE, finish, use_rocksdb_state, write_stream
+from strataflow.streaming.writers import AVAILABLE, finish, state_partitions, use_rocksdb_state, write_stream
 
 
 def new_file_rows(spark: SparkSession, landing: str, schema: T.StructType, name_column: str = "source_file") -> DataFrame:
@@ -34,11 +34,24 @@ def dedupe_stream(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.dropDuplicates(list(columns))
 
 
-def run_dedupe(spark: SparkSession, landing: str, target: str, checkpoint: str, schema: T.StructType, trigger: str | None = AVAILABLE):
-    """Stream landing CSV files, dropping repeats of the declared columns."""
+def run_dedupe(
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    checkpoint: str,
+    schema: T.StructType,
+    trigger: str | None = AVAILABLE,
+    partitions: int | None = None,
+):
+    """Stream landing CSV files, dropping repeats of the declared columns.
+
+    ``partitions`` sizes the dedupe state on the first run (see
+    :func:`strataflow.streaming.writers.state_partitions`).
+    """
     use_rocksdb_state(spark)
     rows = dedupe_stream(stream_csv(spark, landing, schema), schema.fieldNames())
-    return finish(write_stream(rows, target, checkpoint, trigger=trigger), trigger)
+    with state_partitions(spark, partitions):
+        return finish(write_stream(rows, target, checkpoint, trigger=trigger), trigger)
 
 
 def copy_stream(spark: SparkSession, upstream: str, downstream: str, checkpoint: str, trigger: str | None = AVAILABLE):

@@ -30,7 +30,7 @@ from strataflow.functions import roads as rf, traffic as tf
 from strataflow.functions.cleaning import dedupe, fill_nulls
 from strataflow.schemas import ROADS_FIELDS, ROADS_SCHEMA, TRAFFIC_FIELDS, TRAFFIC_SCHEMA, ddl
 from strataflow.sources.files import stream_csv
-from strataflow.streaming.writers import run_stream, use_rocksdb_state
+from strataflow.streaming.writers import run_stream, state_partitions, use_rocksdb_state
 
 TRAFFIC_BRONZE_FIELDS = TRAFFIC_FIELDS + [("Extract_Time", "timestamp")]
 
@@ -107,7 +107,8 @@ def load_bronze_traffic(spark: SparkSession, cfg: PipelineConfig, landing: str,
 def load_silver_traffic(spark: SparkSession, cfg: PipelineConfig, trigger: str | None = "available"):
     use_rocksdb_state(spark)
     df = silver_traffic_frame(spark.readStream.table(cfg.table("traffic", "bronze")), cfg.variant, cfg.dedupe_horizon)
-    return run_stream(df, cfg.table("traffic", "silver"), cfg.checkpoint("traffic", "silver"), trigger=trigger)
+    with state_partitions(spark, cfg.state_partitions):
+        return run_stream(df, cfg.table("traffic", "silver"), cfg.checkpoint("traffic", "silver"), trigger=trigger)
 
 
 def load_gold_traffic(spark: SparkSession, cfg: PipelineConfig, trigger: str | None = "available"):
@@ -149,7 +150,8 @@ def load_bronze_roads(spark: SparkSession, cfg: PipelineConfig, landing: str, tr
 def load_silver_roads(spark: SparkSession, cfg: PipelineConfig, trigger: str | None = "available"):
     use_rocksdb_state(spark)
     df = silver_roads_frame(spark.readStream.table(cfg.table("roads", "bronze")), cfg.variant)
-    return run_stream(df, cfg.table("roads", "silver"), cfg.checkpoint("roads", "silver"), trigger=trigger)
+    with state_partitions(spark, cfg.state_partitions):
+        return run_stream(df, cfg.table("roads", "silver"), cfg.checkpoint("roads", "silver"), trigger=trigger)
 
 
 def load_gold_roads(spark: SparkSession, cfg: PipelineConfig, trigger: str | None = "available"):

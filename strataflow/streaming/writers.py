@@ -8,6 +8,7 @@ as ``"2 minutes"`` (start batches on that schedule).
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +28,26 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start stateful queries with ``n`` state partitions (kept by their checkpoint).
+
+    A stateful query fixes its partition count on its first run from
+    ``spark.sql.shuffle.partitions``; later runs reuse the checkpoint's value.
+    ``None`` keeps the session's setting.
+    """
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _apply_trigger(writer, trigger: str | None):
     if trigger is None:
         return writer
