@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strataflow.llm.decontamination import remove_benchmark_passages
+from strataflow.llm.simhash_dedup import near_duplicate_groups
 from strataflow.llm.substring_dedup import remove_repeated_passages
 
 
@@ -20,3 +22,22 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many words a passage of 20 words seen earlier covers, and a digest of the words that stay."""
     found = remove_repeated_passages(_table(spark, folder, "documents"), window=20)
     return found.select("doc_id", "n_words", "n_removed", _sha256("kept").alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many words lie in windows of ten benchmark words, and a digest of the items they come from."""
+    found = remove_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), window=10)
+    named = found.withColumn("names", F.array_join("items", ","))
+    return named.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        _sha256("names").alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its SimHash fingerprint of four-word shingles and the group linked by at most four differing bits."""
+    return near_duplicate_groups(_table(spark, folder, "documents"), shingle=4, max_bits=4)
