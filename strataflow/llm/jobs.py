@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strataflow.llm.corpus import shared_dir
 from strataflow.llm.decontamination import remove_benchmark_passages
 from strataflow.llm.simhash_dedup import near_duplicate_groups
 from strataflow.llm.substring_dedup import remove_repeated_passages
+from strataflow.llm.tokens import read_documents, write_sequences
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +43,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its SimHash fingerprint of four-word shingles and the group linked by at most four differing bits."""
     return near_duplicate_groups(_table(spark, folder, "documents"), shingle=4, max_bits=4)
+
+
+def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as files of token sequences; per document, where it lies and a checksum, read from the files."""
+    return read_documents(write_sequences(_table(spark, folder, "documents"), shared_dir(spark)))
