@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from strataflow.llm.corpus import shared_dir
 from strataflow.llm.decontamination import remove_benchmark_passages
+from strataflow.llm.labels import held_out
+from strataflow.llm.quality import fit_quality, score_quality
 from strataflow.llm.simhash_dedup import near_duplicate_groups
 from strataflow.llm.substring_dedup import remove_repeated_passages
 from strataflow.llm.tokens import read_documents, write_sequences
+from strataflow.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +51,22 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as files of token sequences; per document, where it lies and a checksum, read from the files."""
     return read_documents(write_sequences(_table(spark, folder, "documents"), shared_dir(spark)))
+
+
+def _predicted(scores: DataFrame, least: float) -> DataFrame:
+    return scores.withColumns({"held_out": held_out(), "predicted": (F.col("score") >= least).cast("int")})
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, by a classifier fitted on the labelled rows outside the held-out fold."""
+    docs = _table(spark, folder, "documents")
+    scores = score_quality(docs, fit_quality(docs, _table(spark, folder, "labels")))
+    return _predicted(scores, 0.3).select("doc_id", "held_out", "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document and how many sentences offend, fitted on labelled rows outside the held-out fold."""
+    docs = _table(spark, folder, "documents")
+    scores = score_toxicity(docs, fit_toxicity(docs, _table(spark, folder, "labels")))
+    counted = _predicted(scores, 0.5).withColumn("n_offending", F.size("sentences"))
+    return counted.select("doc_id", "held_out", "score", "predicted", "n_offending")

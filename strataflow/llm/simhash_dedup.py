@@ -25,7 +25,7 @@ from strataflow.llm import text as tx
 from strataflow.llm.corpus import stored
 
 #: Fingerprints that are at home in one shard, about; the depth of the shared tree follows from it.
-SHARD_SIZE = 1 << 15
+SHARD_SIZE = 1 << 13
 #: Fingerprints that the shared tree's vantage points and medians are taken from. Every fingerprint is searched.
 TREE_SAMPLE = 8192
 _LEAF = 128
