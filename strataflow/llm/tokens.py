@@ -12,6 +12,7 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,7 +29,7 @@ from strataflow.llm.corpus import in_parts, stored
 #: Sequences in a record batch.
 BATCH_ROWS = 128
 #: Distinct words whose ids a worker remembers.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 3 << 19
 #: Unicode white space. A byte-level tokenizer never joins characters across these borders.
 _SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
@@ -57,21 +58,21 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if not texts:
+            return []
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array(self.kind.char, e.ids).tobytes() for e in encoded]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        out = []
-        for text in texts:
-            if not self.by_word or any(s in text for s in self.special):
-                out += self._ids([text])
-                continue
-            pieces = _PIECE.findall(text)
-            new = list(set(pieces).difference(self.known))
-            self.known.update(zip(new, self._ids(new), strict=True))
-            out.append(b"".join(map(self.known.__getitem__, pieces)))
-        return out
+        apart = [self.by_word and not any(s in text for s in self.special) for text in texts]
+        pieces = [_PIECE.findall(text) if cut else [] for text, cut in zip(texts, apart, strict=True)]
+        new = list(set().union(*pieces).difference(self.known))
+        self.known.update(zip(new, self._ids(new), strict=True))
+        known = self.known.__getitem__
+        whole = iter(self._ids([text for text, cut in zip(texts, apart, strict=True) if not cut]))
+        return [b"".join(map(known, own)) if cut else next(whole) for own, cut in zip(pieces, apart, strict=True)]
 
 
 @lru_cache(maxsize=1)
