@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from strataflow.llm.corpus import shared_dir
 from strataflow.llm.decontamination import remove_benchmark_passages
 from strataflow.llm.labels import held_out
+from strataflow.llm.packing import pack_documents, token_counts
 from strataflow.llm.quality import fit_quality, score_quality
+from strataflow.llm.secrets import KINDS, find_secrets, fit_formats
 from strataflow.llm.simhash_dedup import near_duplicate_groups
 from strataflow.llm.substring_dedup import remove_repeated_passages
 from strataflow.llm.tokens import read_documents, write_sequences
@@ -70,3 +72,29 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = score_toxicity(docs, fit_toxicity(docs, _table(spark, folder, "labels")))
     counted = _predicted(scores, 0.5).withColumn("n_offending", F.size("sentences"))
     return counted.select("doc_id", "held_out", "score", "predicted", "n_offending")
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:first:last``, joined by commas, by start and then by kind."""
+    kinds = F.array(*map(F.lit, KINDS))
+    keyed = F.transform(spans, lambda s: F.struct(s["first"], F.array_position(kinds, s["kind"]), s["last"], s["kind"]))
+    return F.array_join(F.transform(F.array_sort(keyed), lambda s: F.concat_ws(":", s["kind"], s["first"], s["last"])), ",")
+
+
+def _count_kind(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the credentials of known patterns by kind, and the places of these and of learned formats."""
+    docs = _table(spark, folder, "documents")
+    found = find_secrets(docs, fit_formats(docs))
+    counts = [_count_kind("known", kind).alias(f"n_{kind}") for kind in KINDS]
+    listed = found.withColumn("base", _listed(F.col("known")))
+    spans = _listed(F.concat("known", "learned")).alias("spans")
+    return listed.select("doc_id", *counts, _sha256("base").alias("base_sha256"), spans)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place every document in training sequences of 512 to 4096 tokens."""
+    return pack_documents(token_counts(_table(spark, folder, "documents")))
