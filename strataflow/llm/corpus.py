@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -30,6 +31,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def id_and_text(docs: DataFrame, keep_rows: bool = False) -> DataFrame:
+    """``doc_id`` and ``text`` in their types; with ``keep_rows`` also ``row``, a struct of the whole input row."""
+    columns = [F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")]
+    return docs.select(*columns, *([F.struct("*").alias("row")] if keep_rows else []))
+
+
+def with_row(columns: str, texts: DataFrame) -> StructType:
+    """The schema of ``columns``, followed by the ``row`` of ``texts`` if it has one."""
+    return StructType(StructType.fromDDL(columns).fields + [f for f in texts.schema.fields if f.name == "row"])
+
+
 def text_bytes(docs: DataFrame, text: str = "text") -> int:
     """Bytes of all texts together."""
     return docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
@@ -37,7 +49,7 @@ def text_bytes(docs: DataFrame, text: str = "text") -> int:
 
 def on_shelves(docs: DataFrame, shelf_bytes: int) -> DataFrame:
     """``doc_id`` and ``text`` with a ``shelf`` number; all rows of an id share a shelf of about ``shelf_bytes``."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = id_and_text(docs)
     shelves = text_bytes(docs) // shelf_bytes + 1
     return docs.withColumn("shelf", F.pmod(F.xxhash64("doc_id"), F.lit(shelves)))
 

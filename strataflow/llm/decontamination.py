@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataflow.llm import text as tx
+from strataflow.llm.corpus import id_and_text, with_row
 
 #: Benchmark text held by one automaton. A larger benchmark is searched by several, one after another.
 AUTOMATON_BYTES = 16 << 20
@@ -160,8 +161,8 @@ def _search(automaton):
                 if more:
                     spans[i] = spans[i] + [{"first": a, "n": n} for a, n in more]
                     items[i] = sorted(names.union(items[i]))
-            columns = [rows.column("doc_id"), rows.column("text"), pa.array(spans, pa.list_(_SPAN)), pa.array(items, pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "spans", "items"])
+            found = {"spans": pa.array(spans, pa.list_(_SPAN)), "items": pa.array(items, pa.list_(pa.string()))}
+            yield tx.result(rows, text=rows.column("text"), **found)
 
     return run
 
@@ -185,10 +186,8 @@ def _clean(max_words: int, max_share: float):
                     hit = tx.covered(counts[i], first, n)
                     hits[i] = hit.sum()
                     texts[i] = _without(texts[i], hit, max_words) if hits[i] <= max_share * counts[i] else None
-            columns = [rows.column("doc_id"), counts, hits, rows.column("items"), texts]
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.string()), pa.string()]
-            arrays = [x if isinstance(x, pa.Array) else pa.array(x, k) for x, k in zip(columns, kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_words", "n_hit", "items", "clean_text"])
+            counted = {"n_words": pa.array(counts, pa.int64()), "n_hit": pa.array(hits), "items": rows.column("items")}
+            yield tx.result(rows, **counted, clean_text=pa.array(texts, pa.string()))
 
     return run
 
@@ -206,29 +205,34 @@ def _without(text: str, hit: np.ndarray, max_words: int) -> str:
 
 
 def remove_benchmark_passages(
-    docs: DataFrame, items: DataFrame, window: int = 10, max_words: int = 0, max_share: float = 0.5
+    docs: DataFrame,
+    items: DataFrame,
+    window: int = 10,
+    max_words: int = 0,
+    max_share: float = 0.5,
+    keep_rows: bool = False,
 ) -> DataFrame:
     """Find windows of ``window`` benchmark words in training texts and take them out.
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and ``text``; other columns are ignored. Returns
     one row per document: ``doc_id``, ``n_words``, ``n_hit`` (words inside a window), ``items`` (ids whose windows occur,
     sorted as strings) and ``clean_text``: the text without hit passages of more than ``max_words`` words, or null where
-    more than ``max_share`` of its words are hit (and where the text is null).
+    more than ``max_share`` of its words are hit (and where the text is null). With ``keep_rows`` a struct ``row`` holds the whole input row as well.
 
     Words are runs of letters, digits and non-ASCII characters, A to Z in lower case. An item of fewer words than a
     window is one window; one without words has none. Null texts have no words. Items that share an id are one item,
     a null id reads as the empty string. Empty tables are fine.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = id_and_text(docs, keep_rows)
     items = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.col("text").cast("string").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = size // AUTOMATON_BYTES + 1
     empty = F.from_json(F.lit("[]"), "array<string>")
-    found = docs.withColumns({"spans": F.from_json(F.lit("[]"), "array<struct<first:long,n:long>>"), "items": empty})
+    found = texts.withColumns({"spans": F.from_json(F.lit("[]"), "array<struct<first:long,n:long>>"), "items": empty})
     for part in range(slices):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == part).distinct().toLocalIterator()
         automaton = Automaton([(r.item_id, words) for r in rows if (words := words_of(r.text))], window)
         shared = docs.sparkSession.sparkContext.broadcast(automaton)
-        found = found.mapInArrow(_search(shared), f"doc_id long, text string, {_FOUND}")
-    schema = "doc_id long, n_words long, n_hit long, items array<string>, clean_text string"
-    return found.mapInArrow(_clean(max_words, max_share), schema)
+        found = found.mapInArrow(_search(shared), with_row(f"doc_id long, text string, {_FOUND}", texts))
+    columns = "doc_id long, n_words long, n_hit long, items array<string>, clean_text string"
+    return found.mapInArrow(_clean(max_words, max_share), with_row(columns, texts))

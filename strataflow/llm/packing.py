@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataflow.llm import text as tx
-from strataflow.llm.corpus import stored
+from strataflow.llm.corpus import id_and_text, stored
 from strataflow.llm.tokens import encoder, read_tokenizer
 
 #: Permitted lengths of a sequence, in tokens.
@@ -106,7 +106,7 @@ def _count_tokens(source):
 def token_counts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of each whole text, its end mark included; a null or empty text has the mark only."""
     source = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
-    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    columns = id_and_text(docs)
     return columns.mapInArrow(_count_tokens(source), "doc_id long, n_tokens long")
 
 

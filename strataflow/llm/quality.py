@@ -16,9 +16,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strataflow.llm import text as tx
+from strataflow.llm.corpus import id_and_text, with_row
 from strataflow.llm.labels import labelled_sample
 
 #: Labelled documents that the vectors and the network are fitted on.
@@ -129,8 +129,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
     return fit(*labelled_sample(docs, labels, "quality", rows))
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel, keep_rows: bool = False) -> DataFrame:
     """The probability that each whole text is of good quality: ``doc_id`` and ``score``, one row per input row.
+    With ``keep_rows`` a struct ``row`` holds the whole input row as well.
 
     Only ``text`` is looked at. Null and empty texts have no words and get the score of a document without features.
     An empty table gives an empty result.
@@ -140,7 +141,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in tx.blocks(batches):
             scores = shared.value.scores(rows.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
+            yield tx.result(rows, score=pa.array(scores, pa.float64()))
 
-    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return columns.mapInArrow(run, "doc_id long, score double")
+    texts = id_and_text(docs, keep_rows)
+    return texts.mapInArrow(run, with_row("doc_id long, score double", texts))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataflow.llm import text as tx
-from strataflow.llm.corpus import stored
+from strataflow.llm.corpus import id_and_text, stored
 
 #: Fingerprints that are at home in one shard, about; the depth of the shared tree follows from it.
 SHARD_SIZE = 1 << 13
@@ -195,7 +195,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4)
     empty texts have fingerprint zero and are linked like any other. Rows with a null id take part, but never name a
     group unless it has no other row. An empty table gives an empty result.
     """
-    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    columns = id_and_text(docs)
     prints = stored(columns.mapInArrow(_fingerprints(shingle), "doc_id long, code long"))
     codes = prints.groupBy("code").agg(F.min("doc_id").alias("first_id"))
     count = codes.count()

@@ -53,6 +53,12 @@ def blocks(tables: Iterable[pa.RecordBatch | pa.Table], column: str = "text", li
             first = last
 
 
+def result(rows: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
+    """Result columns for a block of documents: their ids, the given ones and, if the block carries it, the input row."""
+    kept = {"row": rows.column("row")} if "row" in rows.schema.names else {}
+    return pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), **columns, **kept})
+
+
 def word_spans(data: np.ndarray, starts: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the number of words before each text (one more entry than texts)."""
     inside = is_word[data]

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strataflow.llm import text as tx
-from strataflow.llm.corpus import in_parts, stored
+from strataflow.llm.corpus import id_and_text, in_parts, stored
 
 #: Sequences in a record batch.
 BATCH_ROWS = 128
@@ -187,7 +187,7 @@ def write_sequences(
     files, path = store(folder)
     files.create_dir(path, recursive=True)
     count = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = id_and_text(docs)
     ordered = in_parts(rows, count).repartition(count, "part").sortWithinPartitions("part", "doc_id", "text")
     return stored(ordered.mapInArrow(_write(source, folder, length, end_id), "part int, file string, n_tokens long, n_docs long"))
 

@@ -16,9 +16,9 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strataflow.llm import text as tx
+from strataflow.llm.corpus import id_and_text
 from strataflow.llm.labels import labelled_sample
 
 #: Labelled documents that the weights are fitted on.
@@ -157,5 +157,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, offending: float = 0.5
             columns = [rows.column("doc_id"), pa.array(scores, pa.float64()), pa.array(places, spans)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", "sentences"])
 
-    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    columns = id_and_text(docs)
     return columns.mapInArrow(run, "doc_id long, score double, sentences array<struct<first:long,last:long>>")
