@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strataflow.llm.corpus import shared_dir
 from strataflow.llm.decontamination import remove_benchmark_passages
+from strataflow.llm.imatch import edit_stability, fit_lexicon
 from strataflow.llm.labels import held_out
 from strataflow.llm.packing import pack_documents, token_counts
 from strataflow.llm.quality import fit_quality, score_quality
@@ -98,3 +99,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place every document in training sequences of 512 to 4096 tokens."""
     return pack_documents(token_counts(_table(spark, folder, "documents")))
+
+
+def fingerprint_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they and the next document's are."""
+    docs = _table(spark, folder, "documents")
+    return edit_stability(docs, fit_lexicon(docs), share=4)
