@@ -14,6 +14,7 @@ from strataflow.llm.quality import fit_quality, score_quality
 from strataflow.llm.secrets import KINDS, find_secrets, fit_formats
 from strataflow.llm.simhash_dedup import near_duplicate_groups
 from strataflow.llm.substring_dedup import remove_repeated_passages
+from strataflow.llm.suffix_dedup import remove_repeated_bytes
 from strataflow.llm.tokens import read_documents, write_sequences
 from strataflow.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -105,3 +106,10 @@ def fingerprint_stability(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they and the next document's are."""
     docs = _table(spark, folder, "documents")
     return edit_stability(docs, fit_lexicon(docs), share=4)
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many bytes lie in strings of 50 that an earlier document holds, and a digest of what stays."""
+    found = remove_repeated_bytes(_table(spark, folder, "documents"), length=50)
+    counts = ["doc_id", "n_bytes", "n_removed", F.size("repeats").cast("long").alias("n_spans")]
+    return found.select(*counts, _sha256("kept").alias("kept_sha256"))

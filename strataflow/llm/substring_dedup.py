@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from strataflow.llm import anchors
 from strataflow.llm import text as tx
 from strataflow.llm.corpus import bucket_count, on_shelves
 
@@ -51,86 +52,35 @@ def window_starts(before: np.ndarray, length: int) -> np.ndarray:
     return words[words + length <= ends]
 
 
-def _dealt(codes: np.ndarray, buckets: int) -> np.ndarray:
-    return ((codes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-
-
 def _by_bucket(bucket: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(bucket, kind="stable")
     return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
 
 
 def _probe(block: int, buckets: int):
-    """Send the distinct rolling-block hashes of a shelf to their buckets.
-
-    Each is cut to 30 bits; the lowest two bits say whether it was seen more than once and whether it is a reference
-    block. Chance matches only cost a later comparison.
-    """
+    """Send the rolling-block hashes of a shelf to their buckets, with a mark on those of reference blocks."""
 
     def probe(shelf: pa.Table) -> pa.Table:
         found = []
         for _, codes, before, at in _windows(_ordered(shelf), block):
             rolling = tx.span_codes(codes, at, at + block)
             offset = at - np.repeat(before[:-1], np.diff(before))[at]
-            keys = (_dealt(rolling, buckets).astype(np.uint64) << np.uint64(32)) | (rolling & np.uint64(0xFFFFFFFC))
-            found.append(keys | (offset % block == 0).astype(np.uint64))
-        keys = np.sort(np.concatenate(found)) if found else np.zeros(0, np.uint64)
-        heads = np.flatnonzero(np.diff(keys >> np.uint64(2), prepend=np.uint64(2**62 - 1)))
-        if not len(heads):
-            return pa.table({"bucket": pa.array([], pa.int32()), "shelf": pa.array([], pa.int64()), "keys": pa.array([], pa.binary())})
-        merged = np.bitwise_or.reduceat(keys, heads)
-        merged |= (np.diff(heads, append=len(keys)) > 1).astype(np.uint64) << np.uint64(1)
-        cuts = np.searchsorted(merged >> np.uint64(32), np.arange(buckets + 1).astype(np.uint64))
-        small = merged.astype(np.uint32)
-        used = np.flatnonzero(np.diff(cuts))
-        return pa.table(
-            {
-                "bucket": pa.array(used, pa.int32()),
-                "shelf": pa.array(np.full(len(used), shelf.column("shelf")[0].as_py()), pa.int64()),
-                "keys": pa.array([small[cuts[b] : cuts[b + 1]].tobytes() for b in used], pa.binary()),
-            }
-        )
+            found.append(anchors.keys(rolling, buckets) | (offset % block == 0).astype(np.uint64))
+        return anchors.sent(shelf, np.concatenate([np.zeros(0, np.uint64), *found]), buckets)
 
     return probe
 
 
-def _match(bucket: pa.Table) -> pa.Table:
-    """Give back to each shelf those of its hashes that are a reference block somewhere and occur more than once."""
-    sent = [np.frombuffer(x.as_buffer(), np.uint32) for x in bucket.column("keys")]
-    keys = np.concatenate(sent)
-    order = np.argsort(keys >> np.uint32(2), kind="stable")
-    groups = keys[order]
-    heads = np.flatnonzero(np.diff(groups >> np.uint32(2), prepend=np.uint32(2**32 - 1)))
-    sizes = np.diff(heads, append=len(groups))
-    flags = np.bitwise_or.reduceat(groups, heads)
-    repeated = (flags & 1 > 0) & ((sizes > 1) | (flags & 2 > 0))
-    hit = np.zeros(len(keys), bool)
-    hit[order] = np.repeat(repeated, sizes)
-    cuts = np.cumsum([0, *map(len, sent)])
-    hits = [(part[hit[a:b]] | np.uint32(3)).tobytes() for part, a, b in zip(sent, cuts[:-1], cuts[1:], strict=True)]
-    out = pa.table({"bucket": bucket.column("bucket"), "shelf": bucket.column("shelf"), "keys": pa.array(hits, pa.binary())})
-    return out.filter(pa.array([len(x) > 0 for x in hits]))
-
-
-def _received(answers: pa.Table, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_buffer(), kind) for x in answers.column("keys")]
-
-
 def _grow(block: int, window: int, buckets: int):
     """Grow the hits of a shelf to whole windows; send each distinct window with the smallest id that holds it."""
 
     def grow(shelf: pa.Table, hits: pa.Table) -> pa.Table:
-        answers = [np.zeros(0, np.uint64)]
-        for b, keys in zip(hits.column("bucket").to_pylist(), _received(hits, np.uint32), strict=True):
-            answers.append((np.uint64(b) << np.uint64(32)) | keys)
-        known = np.sort(np.concatenate(answers))
+        known = anchors.answered(hits)
         codes_of, ids_of = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for rows, codes, before, at in _windows(_ordered(shelf), block) if shelf.num_rows and len(known) else ():
             rolling = tx.span_codes(codes, at, at + block)
-            keys = (_dealt(rolling, buckets).astype(np.uint64) << np.uint64(32)) | (rolling & np.uint64(0xFFFFFFFC)) | np.uint64(3)
-            place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
             hit = np.zeros(len(codes) + 1, np.int64)
-            hit[at[known[place] == keys] + 1] = 1
+            hit[at[anchors.among(known, anchors.keys(rolling, buckets))] + 1] = 1
             seen = np.cumsum(hit)
             whole = window_starts(before, window)
             whole = whole[seen[whole + window - block + 1] > seen[whole]]
@@ -139,7 +89,7 @@ def _grow(block: int, window: int, buckets: int):
             ids_of.append(ids[np.searchsorted(before, whole, "right") - 1])
         codes, at = np.unique(np.concatenate(codes_of), return_index=True)  # the first of each, so the smallest id
         ids = np.concatenate(ids_of)[at]
-        order, cuts = _by_bucket(_dealt(codes, buckets), buckets)
+        order, cuts = _by_bucket(anchors.bucket_of(codes, buckets), buckets)
         used = np.flatnonzero(np.diff(cuts))
         codes, ids = codes[order], ids[order]
         return pa.table(
@@ -156,7 +106,7 @@ def _grow(block: int, window: int, buckets: int):
 
 def _earliest(bucket: pa.Table) -> pa.Table:
     """Tell each shelf which of its windows a document with a smaller id on another shelf holds too."""
-    sent = _received(bucket, np.uint64)
+    sent = anchors.received(bucket, np.uint64)
     codes = np.concatenate(sent)
     ids = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in bucket.column("ids")])
     order = np.lexsort((ids, codes))
@@ -173,7 +123,7 @@ def _remove(window: int):
     """Cut the repeated windows out of a shelf's documents."""
 
     def remove(shelf: pa.Table, late: pa.Table) -> pa.Table:
-        elsewhere = np.sort(np.concatenate([np.zeros(0, np.uint64), *_received(late, np.uint64)]))
+        elsewhere = np.sort(np.concatenate([np.zeros(0, np.uint64), *anchors.received(late, np.uint64)]))
         parts = [x for x in _windows(_ordered(shelf), window)] if shelf.num_rows else []
         codes = [tx.span_codes(codes, at, at + window) for _, codes, _, at in parts]
         every = np.concatenate([np.zeros(0, np.uint64), *codes])
@@ -228,8 +178,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     buckets = bucket_count(docs.sparkSession)
     block = window // 2
     shelves = on_shelves(docs, SHELF_BYTES)
-    probes = shelves.groupBy("shelf").applyInArrow(_probe(block, buckets), "bucket int, shelf long, keys binary")
-    hits = probes.groupBy("bucket").applyInArrow(_match, "bucket int, shelf long, keys binary")
+    probes = shelves.groupBy("shelf").applyInArrow(_probe(block, buckets), anchors.KEYS)
+    hits = probes.groupBy("bucket").applyInArrow(anchors.repeated, anchors.KEYS)
     grown = shelves.groupBy("shelf").cogroup(hits.groupBy("shelf"))
     windows = grown.applyInArrow(_grow(block, window, buckets), "bucket int, shelf long, keys binary, ids binary")
     late = windows.groupBy("bucket").applyInArrow(_earliest, "shelf long, keys binary")

@@ -54,7 +54,7 @@ def blocks(tables: Iterable[pa.RecordBatch | pa.Table], column: str = "text", li
 
 
 def result(rows: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
-    """Result columns for a block of documents: their ids, the given ones and, if the block carries it, the input row."""
+    """Result columns for a block of documents: their ids, the given ones and the block's ``row``, if it has one."""
     kept = {"row": rows.column("row")} if "row" in rows.schema.names else {}
     return pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), **columns, **kept})
 
@@ -109,7 +109,5 @@ def byte_codes(data: np.ndarray) -> np.ndarray:
 
 def covered(n: int, first: np.ndarray, length: int | np.ndarray) -> np.ndarray:
     """Flags for the positions below ``n`` that a run starting at ``first`` covers."""
-    steps = np.zeros(n + 1, np.int64)
-    np.add.at(steps, first, 1)
-    np.subtract.at(steps, np.minimum(first + length, n), 1)
+    steps = np.bincount(first, minlength=n + 1) - np.bincount(np.minimum(first + length, n), minlength=n + 1)
     return np.cumsum(steps[:n]) > 0
