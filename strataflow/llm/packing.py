@@ -8,22 +8,30 @@ that are still to come. At the end every sequence shrinks to the shortest permit
 
 from __future__ import annotations
 
+import base64
+import os
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataflow.llm import text as tx
 from strataflow.llm.corpus import id_and_text, stored
-from strataflow.llm.tokens import encoder, read_tokenizer
+from strataflow.llm.tokens import PIECE
 
 #: Permitted lengths of a sequence, in tokens.
 LENGTHS = (512, 1024, 2048, 4096)
 #: Tokens of one group, about.
 GROUP_TOKENS = 1 << 22
+#: Distinct words whose length a worker remembers.
+KNOWN_WORDS = 1 << 19
+#: How the vocabulary's texts were split: short endings, letters, digits, signs, white space.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class _Waiting:
@@ -92,22 +100,44 @@ def _cheapest(size: int, lengths: list[int], waiting: _Waiting) -> int:
     return fitting[int(np.argmin(wasted))]
 
 
-def _count_tokens(source):
+class _Lengths(dict):
+    """The number of tokens of each word, worked out when it is first met."""
+
+    def __init__(self, ranks: bytes):
+        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.encode = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=table, special_tokens={}).encode_ordinary
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        self[word] = n = len(self.encode(word))
+        return n
+
+
+@lru_cache(maxsize=1)
+def _lengths(ranks: bytes) -> _Lengths:
+    return _Lengths(ranks)
+
+
+def _count_tokens(ranks):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = encoder(source.value)
+        known = _lengths(ranks.value).__getitem__
         for rows in tx.blocks(batches):
-            ids = coder.encode([t or "" for t in rows.column("text").to_pylist()])
-            counts = [len(x) // coder.kind.itemsize + 1 for x in ids]
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
+            counts = [sum(map(known, PIECE.findall(t or ""))) + 1 for t in rows.column("text").to_pylist()]
+            yield tx.result(rows, n_tokens=pa.array(counts, pa.int64()))
 
     return run
 
 
-def token_counts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """``doc_id`` and ``n_tokens`` of each whole text, its end mark included; a null or empty text has the mark only."""
-    source = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
-    columns = id_and_text(docs)
-    return columns.mapInArrow(_count_tokens(source), "doc_id long, n_tokens long")
+def token_counts(docs: DataFrame, ranks: str | None = None) -> DataFrame:
+    """``doc_id`` and ``n_tokens`` of each whole text, its end mark included; a null or empty text has the mark only.
+
+    ``ranks`` is the file of a byte-level vocabulary as tiktoken reads it; by default the one in TOKENIZER_DIR. Strings of
+    special tokens count as ordinary text.
+    """
+    with open(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+    return id_and_text(docs).mapInArrow(_count_tokens(shared), "doc_id long, n_tokens long")
 
 
 def _pieces(sizes: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

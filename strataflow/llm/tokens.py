@@ -32,7 +32,7 @@ BATCH_ROWS = 128
 KNOWN_WORDS = 3 << 19
 #: Unicode white space. A byte-level tokenizer never joins characters across these borders.
 _SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECE = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+PIECE = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
 def default_tokenizer() -> str:
@@ -67,7 +67,7 @@ class Encoder:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         apart = [self.by_word and not any(s in text for s in self.special) for text in texts]
-        pieces = [_PIECE.findall(text) if cut else [] for text, cut in zip(texts, apart, strict=True)]
+        pieces = [PIECE.findall(text) if cut else [] for text, cut in zip(texts, apart, strict=True)]
         new = list(set().union(*pieces).difference(self.known))
         self.known.update(zip(new, self._ids(new), strict=True))
         known = self.known.__getitem__

@@ -4,6 +4,7 @@ from collections import defaultdict
 import numpy as np
 
 from strataflow.llm.packing import LENGTHS, pack, pack_documents, token_counts
+from strataflow.llm.tokens import Encoder, read_tokenizer
 
 
 def test_pieces_lie_apart_in_the_shortest_sequence_that_holds_them():
@@ -50,3 +51,11 @@ def test_packs_whole_documents(spark):
 def test_counts_tokens_of_whole_texts(corpus):
     found = {r.doc_id: r.n_tokens for r in token_counts(corpus([(1, "a b c"), (2, None), (3, ""), (4, "x " * 9000)])).collect()}
     assert found == {1: 4, 2: 1, 3: 1, 4: 9002}
+
+
+def test_counts_agree_with_the_encoder(corpus):
+    rng = random.Random(1)
+    rows = [(i, "".join(rng.choices([" ", "  ", "\n", "\t", "a", "word", "'s", "12", "%%", "é"], k=60))) for i in range(100)]
+    coder = Encoder(read_tokenizer(None))
+    expected = {i: len(coder.encode([t])[0]) // 2 + 1 for i, t in rows}
+    assert {r.doc_id: r.n_tokens for r in token_counts(corpus(rows)).collect()} == expected
