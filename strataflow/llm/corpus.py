@@ -32,9 +32,10 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def id_and_text(docs: DataFrame, keep_rows: bool = False) -> DataFrame:
-    """``doc_id`` and ``text`` in their types; with ``keep_rows`` also ``row``, a struct of the whole input row."""
+    """``doc_id`` and ``text`` in their types; with ``keep_rows`` also ``row``, a struct of all columns but the text."""
     columns = [F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")]
-    return docs.select(*columns, *([F.struct("*").alias("row")] if keep_rows else []))
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
+    return docs.select(*columns, *([rest] if keep_rows else []))
 
 
 def with_row(columns: str, texts: DataFrame) -> StructType:

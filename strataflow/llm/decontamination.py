@@ -217,7 +217,7 @@ def remove_benchmark_passages(
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and ``text``; other columns are ignored. Returns
     one row per document: ``doc_id``, ``n_words``, ``n_hit`` (words inside a window), ``items`` (ids whose windows occur,
     sorted as strings) and ``clean_text``: the text without hit passages of more than ``max_words`` words, or null where
-    more than ``max_share`` of its words are hit (and where the text is null). With ``keep_rows`` a struct ``row`` holds the whole input row as well.
+    more than ``max_share`` of its words are hit (and where the text is null). With ``keep_rows`` a struct ``row`` holds the input's other columns.
 
     Words are runs of letters, digits and non-ASCII characters, A to Z in lower case. An item of fewer words than a
     window is one window; one without words has none. Null texts have no words. Items that share an id are one item,

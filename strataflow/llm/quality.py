@@ -131,7 +131,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
 
 def score_quality(docs: DataFrame, model: QualityModel, keep_rows: bool = False) -> DataFrame:
     """The probability that each whole text is of good quality: ``doc_id`` and ``score``, one row per input row.
-    With ``keep_rows`` a struct ``row`` holds the whole input row as well.
+    With ``keep_rows`` a struct ``row`` holds the input's other columns, and ``text`` the text.
 
     Only ``text`` is looked at. Null and empty texts have no words and get the score of a document without features.
     An empty table gives an empty result.
@@ -141,7 +141,8 @@ def score_quality(docs: DataFrame, model: QualityModel, keep_rows: bool = False)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in tx.blocks(batches):
             scores = shared.value.scores(rows.column("text").to_pylist())
-            yield tx.result(rows, score=pa.array(scores, pa.float64()))
+            text = {"text": rows.column("text")} if keep_rows else {}
+            yield tx.result(rows, score=pa.array(scores, pa.float64()), **text)
 
     texts = id_and_text(docs, keep_rows)
-    return texts.mapInArrow(run, with_row("doc_id long, score double", texts))
+    return texts.mapInArrow(run, with_row("doc_id long, score double" + ", text string" * keep_rows, texts))
