@@ -5,17 +5,17 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-_IDENTIFIER = re.compile(r"^[a-z][a-z0-9_]*$")
+_IDENTIFIER = re.compile(r"[a-z][a-z0-9_]*")
 
 
 def validate_env(env: str) -> str:
     """Return env if it is a lower-case SQL identifier, else raise ValueError."""
-    if not isinstance(env, str) or not _IDENTIFIER.match(env):
+    if not isinstance(env, str) or not _IDENTIFIER.fullmatch(env):
         raise ValueError(f"environment name must be a lower-case identifier, got {env!r}")
     return env
 
@@ -109,17 +109,20 @@ class PipelineConfig:
     audit timestamps for tests; by default each load stamps its own time.
     ``state_partitions`` sizes the dedupe state of the silver layer on its
     first run (default: the session's shuffle partitions). ``files_per_load``
-    bounds how many landing files one bronze micro-batch takes; 1 makes every landing file its own delivery with its own
-    ``Extract_Time``, which is what keeps copies in different files apart.
+    bounds how many landing files one bronze micro-batch takes; each file has
+    its own ``Extract_Time`` all the same, which is what keeps copies in
+    different files apart. ``dedupe_horizon`` (for example ``"1 hour"``) lets
+    silver forget rows loaded that much before the latest load. It bounds the
+    dedupe state, but a load stamped earlier than that is dropped, so it is off
+    unless the loads' clock never goes back.
     """
 
     env: str
     root: str
     variant: Variant = VARIANT_A
     clock: datetime | None = None
-    files_per_load: int = 1
-    dedupe_horizon: str = "1 hour"
-    checkpoint_root: str | None = None
+    files_per_load: int = 1000
+    dedupe_horizon: str | None = None
     state_partitions: int | None = None
 
     def __post_init__(self) -> None:
@@ -136,11 +139,4 @@ class PipelineConfig:
         return f"{self.schema(layer)}.{tables[layer]}"
 
     def checkpoints(self) -> str:
-        return self.checkpoint_root or f"{self.root}/_checkpoints"
-
-    def checkpoint(self, feed: str, layer: str) -> str:
-        return f"{self.checkpoints()}/{self.schema(layer)}/{feed}"
-
-    def with_fresh_checkpoints(self) -> "PipelineConfig":
-        """The same environment with a new, empty checkpoint root."""
-        return replace(self, checkpoint_root=f"{self.root}/_checkpoints-{uuid.uuid4().hex[:12]}")
+        return f"{self.root}/_checkpoints"

@@ -70,15 +70,12 @@ def duplicate_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def check_unambiguous(source: DataFrame, keys: Sequence[str], target: DataFrame | None = None, small: bool | None = None) -> None:
     """Raise if one target row would match two source rows (or, without a target, any repeat)."""
-    dup = duplicate_keys(source, keys).limit(1000).collect()
-    if not dup:
-        return
+    repeated = duplicate_keys(source, keys)
     if target is not None:
-        found = target.select(*keys).join(maybe_broadcast(source.sparkSession.createDataFrame(dup), True), list(keys), "left_semi").limit(1).collect()
-        if not found:
-            return
-        dup = found
-    raise ValueError(f"ambiguous change: key {dup[0].asDict()} matches more than one source row")
+        repeated = target.select(*keys).join(maybe_broadcast(repeated, small), list(keys), "left_semi")
+    found = repeated.first()
+    if found is not None:
+        raise ValueError(f"ambiguous change: key {found.asDict()} matches more than one source row")
 
 
 def merge_values(target: DataFrame, source: DataFrame, keys: Sequence[str], small: bool | None = None) -> DataFrame:

@@ -18,17 +18,24 @@ def check_append(table: T.StructType, incoming: T.StructType, by: str = "name")
 
     Names compare case-insensitively. A type conflict is any difference other
     than a narrower integer into a wider one (for example INT into BIGINT).
+    By position only the number of columns is checked: values are cast, and one
+    that cannot be cast fails the append.
     """
     if by == "position":
         if len(incoming.fields) > len(table.fields):
             raise SchemaMismatch(f"{len(incoming.fields)} columns for a table of {len(table.fields)}")
-        pairs = list(zip(table.fields, incoming.fields))
-    else:
-        known = {f.name.lower(): f for f in table.fields}
-        extra = [f.name for f in incoming.fields if f.name.lower() not in known]
-        if extra:
-            raise SchemaMismatch(f"columns not in the table: {', '.join(extra)}; enable schema merging to add them")
-        pairs = [(known[f.name.lower()], f) for f in incoming.fields]
+        return
+    known = {f.name.lower() for f in table.fields}
+    extra = [f.name for f in incoming.fields if f.name.lower() not in known]
+    if extra:
+        raise SchemaMismatch(f"columns not in the table: {', '.join(extra)}; enable schema merging to add them")
+    check_types(table, incoming)
+
+
+def check_types(table: T.StructType, incoming: T.StructType) -> None:
+    """Refuse incoming columns whose type does not fit the table's column of the same name."""
+    known = {f.name.lower(): f for f in table.fields}
+    pairs = [(known[f.name.lower()], f) for f in incoming.fields if f.name.lower() in known]
     conflicts = [f"{t.name}: {t.dataType.simpleString()} <- {i.dataType.simpleString()}" for t, i in pairs if not _fits(t.dataType, i.dataType)]
     if conflicts:
         raise SchemaMismatch("type mismatch: " + "; ".join(conflicts))
@@ -47,7 +54,8 @@ def _fits(target: T.DataType, value: T.DataType) -> bool:
 
 
 def merged_schema(table: T.StructType, incoming: T.StructType) -> T.StructType:
-    """Table columns, then incoming columns it lacks, in their order."""
+    """Table columns, then incoming columns it lacks, in their order. Type conflicts are refused."""
+    check_types(table, incoming)
     known = {f.name.lower() for f in table.fields}
     fields = list(table.fields)
     for f in incoming.fields:

@@ -61,30 +61,27 @@ def parse_instant(value: str | datetime) -> datetime:
     return ts if ts.tzinfo else ts.replace(tzinfo=timezone.utc)
 
 
-def _filesystem(path: str):
-    """pyarrow filesystem and path for a local path or a URI (hdfs://, s3://, ...)."""
-    from pyarrow import fs
+def _filesystem(spark: SparkSession, path: str):
+    """The file system that Spark itself uses for a path or URI, and the path in its terms."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
-    uri = path if "://" in path else "file://" + _norm(path)
-    return fs.FileSystem.from_uri(uri)
 
+def _publish(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file: staged under a temporary name, then renamed into place.
 
-def _publish(path: str, text: str) -> None:
-    """Write a small file once: staged under a temporary name, then renamed into place.
-
-    A version number can be taken only once: an existing entry is never replaced.
+    An entry that exists is refused. Two writers that commit at the same moment
+    are not told apart: a table has one writer.
     """
-    from pyarrow import fs
-
-    filesystem, target = _filesystem(path)
-    if filesystem.get_file_info(target).type != fs.FileType.NotFound:
+    filesystem, target = _filesystem(spark, path)
+    if filesystem.exists(target):
         raise FileExistsError(f"{path} is already committed; another writer changed the table")
-    parent = target.rsplit("/", 1)[0]
-    filesystem.create_dir(parent, recursive=True)
-    staged = f"{parent}/.{uuid.uuid4().hex}.tmp"
-    with filesystem.open_output_stream(staged) as f:
-        f.write(text.encode("utf-8"))
-    filesystem.move(staged, target)
+    staged = spark._jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{uuid.uuid4().hex}.tmp")
+    out = filesystem.create(staged, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if not filesystem.rename(staged, target):
+        raise FileExistsError(f"{path} could not be committed")
 
 
 def _norm(path: str) -> str:
@@ -126,16 +123,14 @@ class VersionedTable:
         self._known = None
 
     def _read_log(self) -> list[Entry]:
-        filesystem, path = _filesystem(self.log)
-        from pyarrow import fs
-
-        infos = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        filesystem, path = _filesystem(self.spark, self.log)
         out = []
-        for info in infos:
-            if not info.base_name.endswith(".json"):
+        for status in filesystem.listStatus(path) if filesystem.exists(path) else []:
+            if not status.getPath().getName().endswith(".json"):
                 continue
-            with filesystem.open_input_stream(info.path) as f:
-                r = json.loads(f.read().decode("utf-8"))
+            stream = filesystem.open(status.getPath())
+            r = json.loads(bytes(stream.readAllBytes()).decode("utf-8"))
+            stream.close()
             out.append(
                 Entry(r["version"], r["committed_us"], r["operation"], list(r["folders"]), T.StructType.fromJson(json.loads(r["schema_json"])), r.get("source_rows"))
             )
@@ -178,7 +173,7 @@ class VersionedTable:
             "source_rows": source_rows,
             "parameters": json.dumps(parameters or {}),
         }
-        _publish(f"{self.log}/{version:010d}.json", json.dumps(record))
+        _publish(self.spark, f"{self.log}/{version:010d}.json", json.dumps(record))
         self._known = entries + [Entry(version, record["committed_us"], operation, list(folders), schema, source_rows)]
         return version
 
@@ -376,17 +371,34 @@ class VersionedTable:
         return self._rewrite(e, touched, rows, "DELETE", committed_at, source_rows)
 
     def restore(self, version: int, committed_at: datetime | None = None) -> int:
-        """Make an old version current as a new version; history is kept."""
+        """Make an old version current as a new version; history is kept.
+
+        A version whose files a retention pass has removed is refused.
+        """
         old = self.entry(version)
+        gone = self._removed().intersection(map(_norm, old.folders))
+        if gone:
+            raise ValueError(f"version {version} has expired: {len(gone)} of its folders were removed")
         return self._commit("RESTORE", old.folders, old.schema, committed_at, parameters={"version": version})
 
     def compact(self, target_bytes: int = 128 * 1024 * 1024, committed_at: datetime | None = None) -> int:
-        """Rewrite the current rows into about ceil(size / target) files."""
+        """Gather files that are smaller than half the target into about ceil(size / target) new ones.
+
+        Folders of larger files stay as they are. If at most one small file is
+        left, the rows are well placed already and nothing is rewritten.
+        """
         e = self.entry()
-        total = self.files().agg(F.sum("size")).first()[0] or 0
-        n = max(1, math.ceil(total / target_bytes))
-        folder = self._write(self._scan(e.folders, e.schema).repartition(n))
-        return self._commit("OPTIMIZE", [folder], e.schema, committed_at, parameters={"target_bytes": target_bytes})
+        folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("folder")
+        sizes = self.files().groupBy(folder).agg(F.count(F.lit(1)).alias("files"), F.sum("size").alias("size")).collect()
+        small = {_norm(r.folder): r for r in sizes if r.size < r.files * target_bytes / 2}
+        if sum(r.files for r in small.values()) > 1:
+            n = max(1, math.ceil(sum(r.size for r in small.values()) / target_bytes))
+            old = [f for f in e.folders if _norm(f) in small]
+            new = self._write(self._scan(old, e.schema).repartition(n))
+            folders = [f for f in e.folders if _norm(f) not in small] + [new]
+        else:
+            folders = e.folders
+        return self._commit("OPTIMIZE", folders, e.schema, committed_at, parameters={"target_bytes": target_bytes})
 
     def file_changes(self, version: int) -> DataFrame:
         """Files that ``version`` added and removed relative to the one before."""
@@ -460,20 +472,7 @@ def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
 
 
 def remove_folders(spark: SparkSession, folders: Sequence[str]) -> None:
-    """Delete folders on the executors, one task per slice of the list.
-
-    The task function is self-contained so that executors need only pyarrow.
-    """
-
-    def remove(rows) -> None:
-        import re as _re
-
-        from pyarrow import fs
-
-        for r in rows:
-            uri = r.folder if "://" in r.folder else "file://" + _re.sub(r"^(file:)?/*", "/", r.folder)
-            filesystem, path = fs.FileSystem.from_uri(uri)
-            filesystem.delete_dir(path)
-
-    if folders:
-        spark.createDataFrame([(f,) for f in folders], "folder STRING").foreachPartition(remove)
+    """Delete folders that a table wrote; each is one request to the file system."""
+    for folder in folders:
+        filesystem, path = _filesystem(spark, folder)
+        filesystem.delete(path, True)

@@ -30,8 +30,8 @@ def education_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def header_shapes(rows: DataFrame) -> list[list[str]]:
     """Distinct header column lists (a handful, whatever the number of files)."""
-    got = rows.select("_header").distinct().collect()
-    return sorted([[h.strip() for h in r._header.split(",")] for r in got])
+    got = rows.select(L.header_fields(F.col("_header")).alias("names")).distinct().collect()
+    return sorted(r.names for r in got)
 
 
 def files_with_header(rows: DataFrame, header: list[str], typed: bool = True) -> DataFrame:
@@ -40,7 +40,7 @@ def files_with_header(rows: DataFrame, header: list[str], typed: bool = True) ->
     ``typed`` casts to the table types (an uncastable value is NULL);
     otherwise every column stays text.
     """
-    same = rows.filter(F.col("_header") == ",".join(header))
+    same = rows.filter(L.header_fields(F.col("_header")) == F.array(*map(F.lit, header)))
     columns = {h: (EDUCATION_TYPES.get(h, "string") if typed else "string") for h in header}
     return L.parse_by_name(same, columns, keep=())
 

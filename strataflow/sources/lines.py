@@ -78,6 +78,11 @@ def file_lines(files: DataFrame, content: str = "value", name: str = "file_name"
     return out.filter(F.col("line").isNotNull() & (F.col("line") != "")).drop("_pos")
 
 
+def header_fields(header: Column) -> Column:
+    """Trimmed header names as the file spells them, without enclosing quotes."""
+    return F.transform(split_fields(header), F.trim)
+
+
 def header_names(header: Column) -> Column:
     """Lower-cased, trimmed header names for case-insensitive binding."""
     return F.transform(split_fields(header), lambda h: F.lower(F.trim(h)))
@@ -119,7 +124,7 @@ def rescued(columns: Mapping[str, str]) -> Column:
     known = {c.lower(): t for c, t in columns.items()}
     names = header_names(F.col("_header"))
     values = F.slice(F.concat(split_fields(F.col("line")), F.array_repeat(F.lit(None).cast("string"), F.size(names))), 1, F.size(names))
-    original = F.split(F.col("_header"), _FIELD_SEPARATOR, -1)
+    original = header_fields(F.col("_header"))
     pairs = F.arrays_zip(names.alias("k"), original.alias("name"), values.alias("v"))
 
     def keep(p: Column) -> Column:
@@ -132,5 +137,5 @@ def rescued(columns: Mapping[str, str]) -> Column:
         return v.isNotNull() & (unknown | bad)
 
     kept = F.filter(pairs, keep)
-    as_map = F.map_from_entries(F.transform(kept, lambda p: F.struct(F.trim(p["name"]), p["v"])))
+    as_map = F.map_from_entries(F.transform(kept, lambda p: F.struct(p["name"], p["v"])))
     return F.when(F.size(kept) > 0, F.to_json(as_map))

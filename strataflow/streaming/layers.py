@@ -13,16 +13,21 @@ Each run processes what has arrived and stops, so a rerun with nothing new
 adds nothing. The transforms are plain DataFrame functions, shared with batch
 use.
 
-Traffic copies are dropped only within one landing file: bronze takes one
-file per load by default, so every file has its own ``Extract_Time``, and
-silver deduplicates on all columns including it. Because the load time is
-part of the key, silver's dedupe state can be bounded by a watermark on it
-without changing any result. Roads are a small dimension without a load
-time; their dedupe spans all files and runs and keeps its state.
+Traffic copies are dropped only within one landing file: every file of a load
+has its own ``Extract_Time``, a microsecond after the one before, and silver
+deduplicates on all columns including it. Roads are a small dimension without a
+load time; their dedupe spans all files and runs.
+
+Checkpoints belong to one generation of an environment's tables. The bronze
+traffic table carries the generation's name, so once the tables are dropped no
+later run can pick up a checkpoint that was written for them.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from strataflow.config import PipelineConfig, Variant
@@ -30,9 +35,13 @@ from strataflow.functions import roads as rf, traffic as tf
 from strataflow.functions.cleaning import dedupe, fill_nulls
 from strataflow.schemas import ROADS_FIELDS, ROADS_SCHEMA, TRAFFIC_FIELDS, TRAFFIC_SCHEMA, ddl
 from strataflow.sources.files import stream_csv
-from strataflow.streaming.writers import run_stream, state_partitions, use_rocksdb_state
+from strataflow.streaming.writers import finish, run_stream, state_partitions, use_rocksdb_state, write_stream_batches
 
 TRAFFIC_BRONZE_FIELDS = TRAFFIC_FIELDS + [("Extract_Time", "timestamp")]
+#: Table property that names the generation of an environment's tables.
+GENERATION = "strataflow.generation"
+#: Column that carries a row's landing file until it is stamped.
+FILE = "_landing_file"
 
 
 # ---- setup and reset ------------------------------------------------------
@@ -46,7 +55,10 @@ def setup(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
     """
     for layer in ("bronze", "silver", "gold"):
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {cfg.schema(layer)} LOCATION '{cfg.schema_location(layer)}'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {cfg.table('traffic', 'bronze')} ({ddl(TRAFFIC_BRONZE_FIELDS)}) USING parquet")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {cfg.table('traffic', 'bronze')} ({ddl(TRAFFIC_BRONZE_FIELDS)}) USING parquet "
+        f"OPTIONS (recursiveFileLookup 'true') TBLPROPERTIES ('{GENERATION}' = '{uuid.uuid4().hex[:12]}')"
+    )
     spark.sql(f"CREATE TABLE IF NOT EXISTS {cfg.table('roads', 'bronze')} ({ddl(ROADS_FIELDS)}) USING parquet")
     rows = []
     for feed in ("traffic", "roads"):
@@ -56,33 +68,62 @@ def setup(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
     return spark.createDataFrame(rows, "schema_name STRING, table_name STRING, position INT, column_name STRING, data_type STRING")
 
 
-def reset(spark: SparkSession, cfg: PipelineConfig) -> PipelineConfig:
-    """Drop the environment's layered tables and schemas and retire their checkpoints.
+def checkpoint(spark: SparkSession, cfg: PipelineConfig, feed: str, layer: str) -> str:
+    """The checkpoint of one layer for the present generation of the environment's tables."""
+    generation = spark.sql(f"SHOW TBLPROPERTIES {cfg.table('traffic', 'bronze')} ('{GENERATION}')").first().value
+    return f"{cfg.checkpoints()}/{generation}/{cfg.schema(layer)}/{feed}"
+
+
+def reset(spark: SparkSession, cfg: PipelineConfig) -> None:
+    """Drop the environment's layered tables and schemas, and with them the use of their checkpoints.
 
-    Returns the configuration to reload with: the same environment with a
-    fresh checkpoint root, so the next run reads every landing file again.
-    The retired checkpoint folders are no longer used by any query.
+    The next run, under any configuration of the same environment, makes new
+    tables with new checkpoints and reads every landing file again.
     """
     for layer in ("gold", "silver", "bronze"):
         spark.sql(f"DROP SCHEMA IF EXISTS {cfg.schema(layer)} CASCADE")
-    return cfg.with_fresh_checkpoints()
 
 
 # ---- traffic --------------------------------------------------------------
 
 
 def bronze_traffic_stream(spark: SparkSession, cfg: PipelineConfig, landing: str) -> DataFrame:
-    """Landing traffic CSV files as a typed stream with ``Extract_Time``."""
+    """Landing traffic CSV files as a typed stream, with the path of each row's file."""
     raw = stream_csv(spark, landing, TRAFFIC_SCHEMA, files_per_batch=cfg.files_per_load)
-    return tf.stamp(raw, "Extract_Time", cfg.clock)
+    return raw.withColumn(FILE, F.col("_metadata.file_path"))
+
+
+def bronze_traffic_load(spark: SparkSession, cfg: PipelineConfig):
+    """foreachBatch handler that stamps each file of a load and writes the load as one folder of the table.
+
+    A file's ``Extract_Time`` is the time of the load plus its place among all
+    files so far in microseconds, so two files never share one, also under a
+    fixed clock. A replayed load replaces its own folder.
+    """
+    name = cfg.table("traffic", "bronze")
+    folder = f"{cfg.schema_location('bronze')}/{name.split('.', 1)[1]}"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            files = [r[0] for r in batch.select(FILE).distinct().orderBy(FILE).collect()]  # at most files_per_load
+            start = (cfg.clock or datetime.now(timezone.utc)) + timedelta(microseconds=batch_id * cfg.files_per_load)
+            stamps = [(f, start + timedelta(microseconds=i)) for i, f in enumerate(files)]
+            times = batch.sparkSession.createDataFrame(stamps, f"{FILE} STRING, Extract_Time TIMESTAMP")
+            rows = batch.join(F.broadcast(times), FILE).select([n for n, _ in TRAFFIC_BRONZE_FIELDS])
+            rows.write.mode("overwrite").parquet(f"{folder}/load-{batch_id:08d}")
+            spark.catalog.refreshTable(name)  # the caller's session; the batch runs in a copy of it
+        finally:
+            batch.unpersist()
+
+    return handle
 
 
 def silver_traffic_frame(bronze: DataFrame, variant: Variant, horizon: str | None = None) -> DataFrame:
     """Dedupe (before the fill), fill NULLs, add counts and ``Transformed_Time``.
 
     On a stream, ``horizon`` bounds the dedupe state by a watermark on
-    ``Extract_Time``; since that column is part of the key, rows are compared
-    exactly as without it.
+    ``Extract_Time``. Rows of loads stamped further back than that are dropped.
     """
     if bronze.isStreaming and horizon:
         bronze = bronze.withWatermark("Extract_Time", horizon)
@@ -101,19 +142,20 @@ def gold_traffic_frame(silver: DataFrame, variant: Variant) -> DataFrame:
 def load_bronze_traffic(spark: SparkSession, cfg: PipelineConfig, landing: str, trigger: str | None = "available"):
     setup(spark, cfg)
     df = bronze_traffic_stream(spark, cfg, landing)
-    return run_stream(df, cfg.table("traffic", "bronze"), cfg.checkpoint("traffic", "bronze"), trigger=trigger)
+    where = checkpoint(spark, cfg, "traffic", "bronze")
+    return finish(write_stream_batches(df, bronze_traffic_load(spark, cfg), where, trigger=trigger), trigger)
 
 
 def load_silver_traffic(spark: SparkSession, cfg: PipelineConfig, trigger: str | None = "available"):
     use_rocksdb_state(spark)
     df = silver_traffic_frame(spark.readStream.table(cfg.table("traffic", "bronze")), cfg.variant, cfg.dedupe_horizon)
     with state_partitions(spark, cfg.state_partitions):
-        return run_stream(df, cfg.table("traffic", "silver"), cfg.checkpoint("traffic", "silver"), trigger=trigger)
+        return run_stream(df, cfg.table("traffic", "silver"), checkpoint(spark, cfg, "traffic", "silver"), trigger=trigger)
 
 
 def load_gold_traffic(spark: SparkSession, cfg: PipelineConfig, trigger: str | None = "available"):
     df = gold_traffic_frame(spark.readStream.table(cfg.table("traffic", "silver")), cfg.variant)
-    return run_stream(df, cfg.table("traffic", "gold"), cfg.checkpoint("traffic", "gold"), trigger=trigger)
+    return run_stream(df, cfg.table("traffic", "gold"), checkpoint(spark, cfg, "traffic", "gold"), trigger=trigger)
 
 
 def run_traffic(spark: SparkSession, cfg: PipelineConfig, landing: str) -> None:
@@ -144,19 +186,19 @@ def gold_roads_frame(silver: DataFrame) -> DataFrame:
 def load_bronze_roads(spark: SparkSession, cfg: PipelineConfig, landing: str, trigger: str | None = "available"):
     setup(spark, cfg)
     df = bronze_roads_stream(spark, cfg, landing)
-    return run_stream(df, cfg.table("roads", "bronze"), cfg.checkpoint("roads", "bronze"), trigger=trigger)
+    return run_stream(df, cfg.table("roads", "bronze"), checkpoint(spark, cfg, "roads", "bronze"), trigger=trigger)
 
 
 def load_silver_roads(spark: SparkSession, cfg: PipelineConfig, trigger: str | None = "available"):
     use_rocksdb_state(spark)
     df = silver_roads_frame(spark.readStream.table(cfg.table("roads", "bronze")), cfg.variant)
     with state_partitions(spark, cfg.state_partitions):
-        return run_stream(df, cfg.table("roads", "silver"), cfg.checkpoint("roads", "silver"), trigger=trigger)
+        return run_stream(df, cfg.table("roads", "silver"), checkpoint(spark, cfg, "roads", "silver"), trigger=trigger)
 
 
 def load_gold_roads(spark: SparkSession, cfg: PipelineConfig, trigger: str | None = "available"):
     df = gold_roads_frame(spark.readStream.table(cfg.table("roads", "silver")))
-    return run_stream(df, cfg.table("roads", "gold"), cfg.checkpoint("roads", "gold"), trigger=trigger)
+    return run_stream(df, cfg.table("roads", "gold"), checkpoint(spark, cfg, "roads", "gold"), trigger=trigger)
 
 
 def run_roads(spark: SparkSession, cfg: PipelineConfig, landing: str) -> None:

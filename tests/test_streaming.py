@@ -2,6 +2,7 @@
 
 import time
 import uuid
+from datetime import datetime, timezone
 
 import pytest
 
@@ -11,6 +12,7 @@ from strataflow.operators.versions import VersionedTable
 from strataflow.schemas import ROADS_HEADER, TRAFFIC_COLUMNS, TRAFFIC_SCHEMA, spaced
 from strataflow.sources.ingest import FeedIngestion, IngestSpec
 from strataflow.streaming import feeds, incremental, layers, quality
+from strataflow.streaming.writers import write_stream
 
 HEADER = ",".join(spaced(c) for c in TRAFFIC_COLUMNS)
 
@@ -59,26 +61,50 @@ def test_layered_roads_and_counts(spark, tmp):
     traffic, roads, c = f"{tmp}/traffic", f"{tmp}/roads", cfg(tmp)
     land(traffic, "t.csv", [traffic_line(1)])
     header = ",".join(ROADS_HEADER)
-    land(roads, "raw_roads1.csv", ["1,1,TM,1,South West,301.339,187.24,3.465840186E9", "2,3,TA,1,,993.586,617.39,3.48471021E9"], header)
+    land(roads, "first.csv", ["71,1,TM,4,Harrowdale,12.5,7.8,4.125E9", "72,3,TA,4,,40.25,25.0,9.5E8"], header)
     # CRLF file with a reused Road_ID, an unknown code and an exact repeat of the first file
-    land(roads, "raw_roads6.csv", ["1,5,XX,2,North,1.0,0.6,1.0", "1,1,TM,1,South West,301.339,187.24,3.465840186E9"], header, ending="\r\n")
+    land(roads, "later.csv", ["71,5,XX,9,Fenwick,1.0,0.6,1.0", "71,1,TM,4,Harrowdale,12.5,7.8,4.125E9"], header, ending="\r\n")
     layers.run_traffic(spark, c, traffic)
     layers.run_roads(spark, c, roads)
     gold = {(r.Road_ID, r.Road_Category): r for r in spark.table(c.table("roads", "gold")).collect()}
     assert len(gold) == 3
-    assert gold[(1, "XX")].Road_Category_Name == "NA" and gold[(1, "XX")].Road_Type == "NA"
-    assert gold[(1, "TM")].All_Motor_Vehicles == 3.465840186e9
-    assert gold[(2, "TA")].Region_Name == "Unknown" and gold[(2, "TA")].Road_Type == "Major"
+    assert gold[(71, "XX")].Road_Category_Name == "NA" and gold[(71, "XX")].Road_Type == "NA"
+    assert gold[(71, "TM")].All_Motor_Vehicles == 4.125e9
+    assert gold[(72, "TA")].Region_Name == "Unknown" and gold[(72, "TA")].Road_Type == "Major"
     counts = {(r.layer, r.table_name): r.row_count for r in layers.layer_counts(spark, c).collect()}
     assert counts == {
         ("bronze", "raw_traffic"): 1, ("bronze", "raw_roads"): 4,
         ("silver", "silver_traffic"): 1, ("silver", "silver_roads"): 3,
         ("gold", "gold_traffic"): 1, ("gold", "gold_roads"): 3,
     }
-    fresh = layers.reset(spark, c)
-    layers.run_traffic(spark, fresh, traffic)
-    layers.run_roads(spark, fresh, roads)
-    assert {(r.layer, r.table_name): r.row_count for r in layers.layer_counts(spark, fresh).collect()} == counts
+    layers.reset(spark, c)
+    for _ in range(2):  # the second run finds nothing new, although its configuration is built anew
+        again = PipelineConfig(env=c.env, root=c.root)
+        layers.run_traffic(spark, again, traffic)
+        layers.run_roads(spark, again, roads)
+        assert {(r.layer, r.table_name): r.row_count for r in layers.layer_counts(spark, again).collect()} == counts
+
+
+def test_copies_in_files_of_one_load_stay_apart(spark, tmp):
+    landing = f"{tmp}/landing"
+    for clock in (None, datetime(2024, 5, 1, tzinfo=timezone.utc)):
+        c = PipelineConfig(env=f"t{uuid.uuid4().hex[:8]}", root=f"{tmp}/{uuid.uuid4().hex}", clock=clock, files_per_load=2)
+        folder = f"{landing}/{uuid.uuid4().hex}"
+        same = traffic_line(1)
+        for name in ("a", "b", "c"):
+            land(folder, f"{name}.csv", [same, same, traffic_line(f"5{ord(name)}")])
+        layers.run_traffic(spark, c, folder)
+        bronze = spark.table(c.table("traffic", "bronze"))
+        assert (bronze.count(), len(bronze.columns), bronze.select("Extract_Time").distinct().count()) == (9, 25, 3)
+        assert spark.table(c.table("traffic", "silver")).count() == 6
+
+
+def test_a_load_stamped_earlier_reaches_silver(spark, tmp):
+    landing, env = f"{tmp}/landing", f"t{uuid.uuid4().hex[:8]}"
+    for day in (20, 19):
+        land(landing, f"{day}.csv", [traffic_line(day)])
+        layers.run_traffic(spark, PipelineConfig(env=env, root=f"{tmp}/tables", clock=datetime(2024, 5, day, tzinfo=timezone.utc)), landing)
+    assert spark.table(f"{env}_silver.silver_traffic").count() == 2
 
 
 def test_variant_b_names_and_labels(spark, tmp):
@@ -97,6 +123,8 @@ def test_setup_is_repeatable_and_env_checked(spark, tmp):
     assert [r.column_name for r in first if r.table_name == "raw_traffic"][-1] == "Extract_Time"
     with pytest.raises(ValueError):
         PipelineConfig(env="Dev-1", root=tmp)
+    with pytest.raises(ValueError):
+        PipelineConfig(env="dev\n", root=tmp)
 
 
 def test_stream_dedupe_survives_restart(spark, tmp):
@@ -140,22 +168,37 @@ def test_quality_join_matches_late_rows(spark, tmp, join):
     assert again == report
 
 
-# Made-up citizens files: one 6-row file (with a repeated row) and one drift file
-# that adds Year and Month.
-BASE_ROWS = ["India,10", "USA,5", "China,10", "India,10", "Canada,40", "Brazil,10"]
-DRIFT_ROWS = ["India,10,2023,November", "USA,10,2023,November", "China,5,2023,November", "Brazil,50,2023,November"]
+def test_drop_counts_survive_a_stop_before_the_report(spark, tmp, monkeypatch):
+    job = quality.QualityJob(env=f"q{uuid.uuid4().hex[:8]}", root=f"{tmp}/q")
+    land(f"{tmp}/traffic", "t.csv", [traffic_line(1), traffic_line(2, year="")])
+    land(f"{tmp}/roads", "r.csv", ["10,1,PM,1,Fenwick,1,1,1"], ",".join(ROADS_HEADER))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(quality, "report", stop)
+        quality.refresh(spark, job, f"{tmp}/traffic", f"{tmp}/roads", only=3)
+    report = {r.table_name: r.rows_dropped for r in quality.refresh(spark, job, f"{tmp}/traffic", f"{tmp}/roads").collect()}
+    assert report["traffic_cleaned_dl"] == 1
+
+
+# Citizens files of countries made up for these tests: one file of five rows, one of them
+# repeated, and a drifting one that adds Year and Month.
+BASE_ROWS = ["Ostrava Isles,12", "Quillon,31", "Veldmark,7", "Ostrava Isles,12", "Tarn,2"]
+DRIFT_ROWS = ["Quillon,4,2031,May", "Veldmark,9,2031,June", "Brackwater,15,2031,June"]
 
 
 def citizens(tmp):
     folder = f"{tmp}/citizens"
-    land(folder, "Countries1.csv", BASE_ROWS, "Country,Citizens")
-    land(folder, "Countries_newcolumn1.csv", DRIFT_ROWS, "Country,Citizens,Year,Month")
+    land(folder, "base.csv", BASE_ROWS, "Country,Citizens")
+    land(folder, "wider.csv", DRIFT_ROWS, "Country,Citizens,Year,Month")
     return folder
 
 
 @pytest.mark.parametrize(
     "policy,rows,columns,versions",
-    [("add", 10, 4, 2), ("rescue", 10, 3, 1), ("ignore", 10, 2, 1), ("fail", 6, 2, 1)],
+    [("add", 8, 4, 2), ("rescue", 8, 3, 1), ("ignore", 8, 2, 1), ("fail", 5, 2, 1)],
 )
 def test_drift_policies(spark, tmp, policy, rows, columns, versions):
     folder = citizens(tmp)
@@ -173,23 +216,66 @@ def test_drift_policies(spark, tmp, policy, rows, columns, versions):
     assert len(out.columns) - 2 == columns
     assert len(job.versions()) == versions
     if policy == "rescue":
-        assert out.filter("_rescued_data IS NOT NULL").count() == 4
-        assert out.filter("Country = 'India' AND _rescued_data IS NOT NULL").first()._rescued_data == '{"Year":"2023","Month":"November"}'
+        assert out.filter("_rescued_data IS NOT NULL").count() == 3
+        assert out.filter("Country = 'Quillon' AND _rescued_data IS NOT NULL").first()._rescued_data == '{"Year":"2031","Month":"May"}'
     if policy == "add":
-        assert out.filter("Year IS NULL").count() == 6
+        assert out.filter("Year IS NULL").count() == 5
         assert dict(job.versions()[-1][1]) == {"Country": "string", "Citizens": "bigint", "Year": "int", "Month": "string"}
 
 
+def test_types_hold_the_values_of_every_file_of_the_first_run(spark, tmp):
+    folder = f"{tmp}/citizens"
+    land(folder, "a.csv", BASE_ROWS, "Country,Citizens")
+    land(folder, "b.csv", ["Tarn,5000000000"], "Country,Citizens")
+    for per_batch in (1, 1000):
+        job = FeedIngestion(spark, folder, f"{tmp}/target{per_batch}", IngestSpec(files_per_batch=per_batch))
+        job.run()
+        assert dict(job.versions()[-1][1])["Citizens"] == "bigint"
+        assert job.read().filter("Citizens = 5000000000").count() == 1
+
+
+@pytest.mark.parametrize("policy", ["add", "rescue", "ignore", "fail"])
+def test_quoted_headers_read_like_plain_ones(spark, tmp, policy):
+    results = []
+    for quote in ("", '"'):
+        folder = f"{tmp}/citizens{len(quote)}"
+        header = ",".join(f"{quote}{h}{quote}" for h in ("Country", "Citizens"))
+        land(folder, "a.csv", BASE_ROWS, header)
+        land(folder, "b.csv", ["Tarn,8"], header)
+        if policy != "fail":
+            land(folder, "c.csv", DRIFT_ROWS, header + f",{quote}Year{quote},{quote}Month{quote}")
+        job = FeedIngestion(spark, folder, f"{tmp}/target{len(quote)}", IngestSpec(policy=policy))
+        job.run()
+        results.append((job.versions(), sorted(map(str, job.read().collect()))))
+    assert results[0] == results[1]
+    assert "Citizens=8" in str(results[1])
+
+
+def test_interval_trigger_starts_a_batch_on_schedule(spark, tmp):
+    folder, target = f"{tmp}/citizens", f"{tmp}/out"
+    land(folder, "a.csv", BASE_ROWS, "Country,Citizens")
+    query = write_stream(feeds.citizens_stream(spark, folder), target, f"{tmp}/ck", trigger="3 seconds")
+    try:
+        query.processAllAvailable()
+        land(folder, "b.csv", ["Tarn,8"], "Country,Citizens")
+        query.processAllAvailable()
+        starts = [datetime.fromisoformat(p.timestamp.replace("Z", "+00:00")).timestamp() for p in query.recentProgress if p.numInputRows]
+    finally:
+        query.stop()
+    assert spark.read.parquet(target).count() == 6
+    assert len(starts) == 2 and all(abs(t % 3) < 0.5 or abs(t % 3 - 3) < 0.5 for t in starts[1:])
+
+
 def test_running_total_replaces_result_each_batch(spark, tmp):
     folder = f"{tmp}/citizens"
-    land(folder, "Countries1.csv", BASE_ROWS, "Country,Citizens")
+    land(folder, "base.csv", BASE_ROWS, "Country,Citizens")
     result = VersionedTable(spark, f"{tmp}/totals")
     feeds.run_running_total(spark, folder, result, f"{tmp}/ck")
-    assert {r.Country: r.Total_Population for r in result.read().collect()} == {"India": 20, "USA": 5, "China": 10, "Canada": 40, "Brazil": 10}
-    land(folder, "Countries2.csv", ["India,10", "USA,10", "china,5", "Brazil,n/a"], "Country,Citizens")
+    assert {r.Country: r.Total_Population for r in result.read().collect()} == {"Ostrava Isles": 24, "Quillon": 31, "Veldmark": 7, "Tarn": 2}
+    land(folder, "second.csv", ["Ostrava Isles,6", "Quillon,1", "veldmark,5", "Tarn,n/a"], "Country,Citizens")
     feeds.run_running_total(spark, folder, result, f"{tmp}/ck")
     got = {r.Country: r.Total_Population for r in result.read().collect()}
-    assert got == {"India": 30, "USA": 15, "China": 10, "china": 5, "Canada": 40, "Brazil": 10}
+    assert got == {"Ostrava Isles": 30, "Quillon": 32, "Veldmark": 7, "veldmark": 5, "Tarn": 2}
 
 
 @pytest.mark.parametrize("trigger", ["available", None, "2 minutes"])
@@ -200,5 +286,5 @@ def test_triggers_and_resume(spark, tmp, trigger):
     land(folder, "c2.csv", DRIFT_ROWS, "Country,Citizens,Year,Month")
     feeds.append_citizens(spark, folder, target, f"{tmp}/ck", name=f"second_{uuid.uuid4().hex[:6]}", trigger="available")
     rows = spark.read.parquet(target)
-    assert rows.count() == 10
-    assert rows.filter("file_name = 'c2.csv' AND line_no = 2").first().Citizens == 10
+    assert rows.count() == 8
+    assert rows.filter("file_name = 'c2.csv' AND line_no = 2").first().Citizens == 4

@@ -73,6 +73,50 @@ def test_ambiguous_upsert_writes_nothing(spark, tmp):
     assert lines(t.read()) == [1, 7, 7]
 
 
+def test_one_ambiguous_key_among_many_repeats(spark, tmp):
+    t = VersionedTable(spark, tmp)
+    t.create(edu(spark, [row(7)]))
+    keys = spark.range(5001).selectExpr("id + 7 AS Line_Number")
+    source = keys.union(keys).selectExpr("Line_Number", "'PhD' AS Education_Level")
+    with pytest.raises(ValueError, match="ambiguous"):
+        t.upsert(source, ["Line_Number"])
+    assert lines(t.read()) == [7]
+
+
+def test_values_in_order_are_cast(spark, tmp):
+    t = VersionedTable(spark, f"{tmp}/with a space")
+    t.create(edu(spark, [row(1)]))
+    t.append(spark.createDataFrame([(2, "PhD", 5, 6, "IT", "F", "2023-04-09", 1)]), by="position")
+    assert t.read().filter("Line_Number = 2").first().Date_Inserted == date(2023, 4, 9)
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        t.append(spark.createDataFrame([(3, "PhD", 5, 6, "IT", "F", "soon", 1)]), by="position")
+    assert lines(VersionedTable(spark, f"{tmp}/with a space").read()) == [1, 2]
+
+
+def test_expired_version_is_not_restored(spark, tmp):
+    t = VersionedTable(spark, tmp)
+    t.create(edu(spark, [row(1)]))
+    t.overwrite(edu(spark, [row(2)]))
+    t.expire(0, force=True)
+    with pytest.raises(ValueError, match="expired"):
+        t.restore(0)
+    assert lines(t.read()) == [2]
+
+
+def test_compaction_leaves_large_files(spark, tmp):
+    t = VersionedTable(spark, tmp)
+    t.create(edu(spark, [row(i) for i in range(50)]).coalesce(1))
+    for line in (100, 101):
+        t.append(edu(spark, [row(line)]).coalesce(1))
+    first = t.entry(0).folders[0]
+    size = t.files(0).first()["size"]
+    t.compact(target_bytes=int(size * 1.05))
+    t.compact(target_bytes=int(size * 1.05))
+    before, after = t.entry(3).folders, t.entry(4).folders
+    assert len(t.read().collect()) == 52 and before == after
+    assert first in t.entry(3).folders or size < 2 * t.files(1).agg(F.min("size")).first()[0]
+
+
 def test_time_travel_and_restore(spark, tmp):
     t = VersionedTable(spark, tmp)
     t.create(edu(spark, [row(1)]), committed_at=datetime(2024, 1, 1, tzinfo=timezone.utc))
@@ -140,6 +184,8 @@ def test_schema_rules_on_append(spark, tmp):
     t.append(edu(spark, [row(4)]).select(*EDUCATION_SCHEMA.fieldNames()[:6]))
     got = {r.Line_Number: r.dense_rank for r in t.read().collect()}
     assert got == {1: 1, 4: None}
+    with pytest.raises(SchemaMismatch):
+        t.append(as_text, merge_schema=True)
     t.append(wider, merge_schema=True)
     cur = t.read()
     assert cur.columns[-1] == "Max_Salary_USD"
