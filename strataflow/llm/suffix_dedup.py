@@ -25,6 +25,8 @@ from strataflow.llm.corpus import bucket_count, on_shelves
 
 #: Text of one shelf; a task holds one shelf at a time.
 SHELF_BYTES = 8 << 20
+#: Text whose bytes are hashed at once; the arrays for it stay in the processor's cache.
+BLOCK_BYTES = 1 << 18
 #: Bytes at an anchor that suffixes must share to meet.
 OPENING = 25
 #: Stands for bytes beyond a document's ends. It never occurs in UTF-8.
@@ -52,18 +54,17 @@ class _Block:
         n = len(self.data)
         if n < self.length:
             return np.zeros(0, np.int64)
-        places = np.arange(n - OPENING + 1)
-        hashes = tx.span_codes(self.codes, places, places + OPENING)
-        least = (hashes & np.uint64(0xFFFFFFFF00000000)) | places.astype(np.uint64)
+        hashes = tx.rolling_codes(self.codes, OPENING)
+        least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
         wide, span = 1, self.length - OPENING + 1
         while 2 * wide <= span:
             least = np.minimum(least[:-wide], least[wide:])
             wide *= 2
         if wide < span:
             least = np.minimum(least[: len(least) - (span - wide)], least[span - wide :])
-        ends = np.repeat(self.starts[1:], np.diff(self.starts))
-        picked = least[places[: len(least)] + self.length <= ends[: len(least)]] & np.uint64(0xFFFFFFFF)
-        return np.unique(picked.astype(np.int64)) if len(picked) else np.zeros(0, np.int64)
+        ends = np.repeat(self.starts[1:], np.diff(self.starts))[: len(least)]
+        picked = (least[np.arange(self.length, self.length + len(least)) <= ends] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        return picked[np.diff(picked, prepend=-1) > 0]  # windows pick in order
 
     def keys(self, buckets: int) -> np.ndarray:
         return anchors.keys(tx.span_codes(self.codes, self.at, self.at + OPENING), buckets)
@@ -86,7 +87,7 @@ class _Block:
 
 
 def _blocks(shelf: pa.Table, length: int) -> Iterator[_Block]:
-    for rows in tx.blocks([shelf.select(["doc_id", "text"])]):
+    for rows in tx.blocks([shelf.select(["doc_id", "text"])], limit=BLOCK_BYTES):
         yield _Block(rows, length)
 
 
@@ -276,10 +277,12 @@ def _remove(length: int):
         if len(contexts):
             found = anchors.among(contexts, codes)
             windows[found] = late[np.searchsorted(contexts, codes[found])]
-        _, first, same = np.unique(codes, return_index=True, return_inverse=True)
-        least = np.full(len(first), 2**63 - 1)
-        np.minimum.at(least, same, ids)
-        windows[ids > least[same]] = np.uint32((1 << before + 1) - 1)
+        order = np.argsort(codes)
+        heads = np.flatnonzero(np.diff(codes[order], prepend=~codes[order[:1]]))
+        if len(heads):
+            least = np.minimum.reduceat(ids[order], heads)
+            later = ids[order] > np.repeat(least, np.diff(heads, append=len(codes)))
+            windows[order[later]] = np.uint32((1 << before + 1) - 1)
         done, out = 0, []
         for block in blocks:
             own = windows[done : done + len(block.at)]

@@ -97,6 +97,16 @@ def span_codes(codes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.nda
     return mixed((sums[last] - sums[first]) * down[first])
 
 
+def rolling_codes(codes: np.ndarray, length: int) -> np.ndarray:
+    """The hash that ``span_codes`` gives each run of ``length`` codes, for all places in a row."""
+    up, down = powers(len(codes) + 1)
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * up[: len(codes)], out=sums[1:])
+    runs = sums[length:] - sums[:-length]
+    runs *= down[: len(runs)]
+    return mixed(runs)
+
+
 def word_codes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word."""
     return span_codes(_BYTE_CODES[data], first, last)
