@@ -14,7 +14,6 @@ CASES = [
     for name in dir(m)
     if name.endswith("_SQL") and name.isupper() and hasattr(m, name[:-4].lower())
 ]
-SLOW = {"education_apply_changes", "read_as_of_version", "read_as_of_timestamp", "restore_version", "compact_files"}
 
 
 def _folders(data_dir):
@@ -27,10 +26,7 @@ def _folders(data_dir):
 
 @pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
 def test_matches_reference_sql(spark, data_dir, module, name):
-    folders = _folders(data_dir)
-    if name in SLOW:
-        folders = folders[:1]
-    for base in folders:
+    for base in _folders(data_dir):
         got = getattr(module, name)(spark, base)
         assert_same_as_sql(got, base, getattr(module, f"{name.upper()}_SQL"), f"{name} at {base}")
 
