@@ -4,6 +4,9 @@ Only terms within a band of document frequencies tell documents apart: very comm
 often misspelt or unique. A fingerprint keeps a document's distinct terms from that band, in order, and hashes those that
 lie in each of many random subsets of the lexicon. A small edit changes the hashes of the few subsets it touches. Subsets
 come in four sizes, so that both short and long documents have some that hold just one or two of their terms.
+
+Documents can have few terms in the band, such as near copies of a text that a tenth of the corpus repeats. So a fingerprint
+also has the same subsets of all terms, which tell such documents.
 """
 
 from __future__ import annotations
@@ -17,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataflow.llm import text as tx
-from strataflow.llm.corpus import id_and_text, in_parts
+from strataflow.llm.anchors import among
+from strataflow.llm.corpus import id_and_text, in_parts, stored
 from strataflow.llm.decontamination import WORD_BYTES
 
 #: Shares of all documents that a term of the lexicon occurs in, at least and at most.
@@ -27,6 +31,10 @@ SUBSETS = 32
 PARTS = (32, 256, 2048, 16384)
 #: Terms whose documents are counted by broadcasting them; more are counted in a shuffle.
 BROADCAST_TERMS = 1 << 22
+#: Texts with copies that are told by broadcasting their hashes; with more, copies are dropped in a shuffle.
+BROADCAST_COPIES = 1 << 22
+#: The share of a document's terms that the lexicon must have to tell it apart.
+LEAST_LISTED = 0.25
 #: Distinct terms, summed over documents, that a task counts at once.
 COUNTED = 1 << 23
 _LOWER = np.array([b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)], np.uint8)
@@ -42,20 +50,33 @@ def term_codes(texts: pa.Array) -> Iterator[np.ndarray]:
         yield np.unique(codes[a:b])
 
 
-def _common(least: float):
-    """Terms that reach the least share among a task's own documents. A term that reaches it overall does so somewhere."""
+def _weights(rows: pa.RecordBatch, copies) -> np.ndarray:
+    """What each row counts, so that all copies of a text count one together."""
+    codes, counts = copies.value
+    own = rows.column("own").to_numpy()
+    found = among(codes, own)
+    weights = np.ones(len(own))
+    weights[found] = 1 / counts[np.searchsorted(codes, own[found])]
+    return weights
+
+
+def _common(least: float, copies):
+    """Terms that reach the least share among a task's own texts. A term that reaches it overall does so somewhere.
+
+    A term's rows are at least as many as its texts, so none is missed by counting rows here.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, docs, size = [], 0, 0
+        waiting, texts, size = [], 0.0, 0
         for rows in tx.blocks(batches):
             waiting += term_codes(rows.column("text"))
-            docs += rows.num_rows
+            texts += _weights(rows, copies).sum() * (1 - 1e-9)  # sums of fractions are not exact
             size = size + sum(map(len, waiting[-rows.num_rows :]))
             if size > COUNTED:
-                yield _codes(_reaching(waiting, least * docs))
-                waiting, docs, size = [], 0, 0
+                yield _codes(_reaching(waiting, least * texts))
+                waiting, texts, size = [], 0.0, 0
         if waiting:
-            yield _codes(_reaching(waiting, least * docs))
+            yield _codes(_reaching(waiting, least * texts))
 
     return run
 
@@ -69,66 +90,95 @@ def _codes(codes: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64))], ["code"])
 
 
-def _held(codes: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
-    """Those codes that the sorted lexicon has."""
-    if not len(lexicon) or not len(codes):
-        return codes[:0]
-    return codes[lexicon[np.minimum(np.searchsorted(lexicon, codes), len(lexicon) - 1)] == codes]
-
-
-def _counts(shared):
+def _counts(shared, copies):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in tx.blocks(batches):
-            every = np.concatenate(list(term_codes(rows.column("text"))))
-            terms, counts = np.unique(every if shared is None else _held(every, shared.value), return_counts=True)
+            codes = list(term_codes(rows.column("text")))
+            every, weights = np.concatenate(codes), np.repeat(_weights(rows, copies), list(map(len, codes)))
+            if shared is not None:
+                held = among(shared.value, every)
+                every, weights = every[held], weights[held]
+            terms, at = np.unique(every, return_inverse=True)
+            counts = np.bincount(at, weights, len(terms)).astype(float)
             yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(counts)], ["code", "n"])
 
     return run
 
 
+def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int, tuple[np.ndarray, np.ndarray]]:
+    """All texts with their hash ``own``, how many distinct ones there are, and the hashes and row counts of those with copies."""
+    texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    hashed = texts.withColumn("own", F.xxhash64("text"))
+    copied = stored(hashed.groupBy("own").agg(F.count("*").alias("n")).where("n > 1"))
+    several, extra = copied.agg(F.count("*"), F.coalesce(F.sum(F.col("n") - 1), F.lit(0))).first()
+    total = texts.count() - extra
+    if several > BROADCAST_COPIES:
+        return stored(texts.distinct().withColumn("own", F.xxhash64("text"))), total, (np.zeros(0, np.int64), np.zeros(0, np.int64))
+    found = copied.toArrow()
+    codes, counts = found.column("own").to_numpy(), found.column("n").to_numpy()
+    order = np.argsort(codes)
+    return hashed, total, (codes[order], counts[order])
+
+
 def fit_lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> np.ndarray:
-    """Hashes of all terms whose share of documents lies within ``band``, counted over all documents.
+    """Hashes of all terms whose share of distinct texts lies within ``band``, counted over all documents.
 
-    Terms are runs of letters, digits and non-ASCII characters in lower case. As every one of them occurs in at least
-    ``band[0]`` of the documents, there are at most 1 / ``band[0]`` times as many as a document has distinct terms on
-    average, whatever the size of the corpus.
+    Copies of a text count once, so that its terms do not become common words by being copied. Terms are runs of letters,
+    digits and non-ASCII characters in lower case. As every one of them occurs in at least ``band[0]`` of the texts, there
+    are at most 1 / ``band[0]`` times as many as a text has distinct terms on average, whatever the size of the corpus.
     """
-    texts = docs.select(F.col("text").cast("string").alias("text"))
-    total = texts.count()
-    common = texts.mapInArrow(_common(band[0]), "code long").distinct().limit(BROADCAST_TERMS + 1).toArrow().column("code")
+    texts, total, copied = _distinct_texts(docs)
+    copies = docs.sparkSession.sparkContext.broadcast(copied)
+    common = texts.mapInArrow(_common(band[0], copies), "code long").distinct().limit(BROADCAST_TERMS + 1).toArrow().column("code")
     few = len(common) <= BROADCAST_TERMS
     shared = docs.sparkSession.sparkContext.broadcast(np.sort(common.to_numpy().view(np.uint64))) if few else None
-    counted = texts.mapInArrow(_counts(shared), "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(_counts(shared, copies), "code long, n double").groupBy("code").agg(F.round(F.sum("n")).alias("n"))
     kept = counted.where(F.col("n").between(band[0] * total, band[1] * total)).select("code").toArrow()
     return np.sort(kept.column("code").to_numpy().view(np.uint64))
 
 
 def fingerprint(terms: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
-    """A 16-bit hash for each subset of the lexicon, zero where the document has none of its terms.
+    """A 16-bit hash for each subset, zero where the document has none of its terms.
 
-    A document without any term of the lexicon is told by all its terms.
+    The first half holds the subsets of the lexicon, the second half the same subsets of all terms.
     """
-    own = _held(terms, lexicon)
-    own = own if len(own) else terms
-    out = np.zeros((len(PARTS), SUBSETS), np.uint64)
+    listed = among(lexicon, terms)
+    out = np.zeros((2, len(PARTS), SUBSETS), np.uint64)
     for i, parts in enumerate(PARTS):
-        spread = tx.mixed(own + np.uint64(i + 1))
+        spread = tx.mixed(terms + np.uint64(i + 1))
         subset = spread % np.uint64(parts)
         inside = subset < SUBSETS
-        np.add.at(out[i], subset[inside].astype(np.int64), tx.mixed(spread[inside]))
+        at, hashes, own = subset[inside].astype(np.int64), tx.mixed(spread[inside]), listed[inside]
+        np.add.at(out[0, i], at[own], hashes[own])
+        np.add.at(out[1, i], at, hashes)
     return np.where(out > 0, out % np.uint64(65535) + np.uint64(1), np.uint64(0)).astype(np.uint16)
 
 
+def _level(used: np.ndarray) -> int:
+    """The smallest subsets of which a quarter are used."""
+    enough = np.flatnonzero(used.sum(axis=1) >= SUBSETS // 4)
+    return enough[-1] if len(enough) else 0
+
+
+def _terms(half: np.ndarray) -> float:
+    """About how many terms the subsets of a fingerprint's half were filled from."""
+    at = _level(half > 0)
+    free = max(0.5, (half[at] == 0).sum()) / SUBSETS
+    return -PARTS[at] * np.log(free)
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """The share of subsets with equal hashes, among those that either document has terms of.
 
-    It is taken from the smallest subsets of which a quarter have terms, and is close to the share of common terms.
+    It is taken from the smallest subsets of which a quarter have terms, and is close to the share of common terms. Terms
+    of the lexicon are compared, unless they are less than ``LEAST_LISTED`` of either document's terms: then all are.
     """
     if np.array_equal(a, b):
         return 1.0
+    half = int(any(_terms(x[0]) < LEAST_LISTED * _terms(x[1]) for x in (a, b)))
+    a, b = a[half], b[half]
     used = (a > 0) | (b > 0)
-    enough = np.flatnonzero(used.sum(axis=1) >= SUBSETS // 4)
-    at = enough[-1] if len(enough) else 0
+    at = _level(used)
     return float(((a[at] == b[at]) & used[at]).sum() / max(1, used[at].sum()))
 
 

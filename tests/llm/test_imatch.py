@@ -20,11 +20,14 @@ def rows():
 
 
 def test_lexicon_holds_the_band(corpus, rows, monkeypatch):
-    seen = Counter(w for _, t in rows for w in set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())))
-    expected = {w for w, n in seen.items() if 0.02 * len(rows) <= n <= 0.1 * len(rows)}
-    for most in (imatch.BROADCAST_TERMS, 10):  # with and without a broadcast of the candidates
+    texts = {t or "" for _, t in rows}
+    seen = Counter(w for t in texts for w in set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", t.lower())))
+    expected = {w for w, n in seen.items() if 0.02 * len(texts) <= n <= 0.1 * len(texts)}
+    copied = rows + [(5000 + i, rows[i % 7][1]) for i in range(150)]
+    for most in (imatch.BROADCAST_TERMS, 1):  # with and without a broadcast of the candidates and of the copies
         monkeypatch.setattr(imatch, "BROADCAST_TERMS", most)
-        found = imatch.fit_lexicon(corpus(rows), (0.02, 0.1))
+        monkeypatch.setattr(imatch, "BROADCAST_COPIES", most)
+        found = imatch.fit_lexicon(corpus(copied), (0.02, 0.1))
         codes = np.concatenate(list(imatch.term_codes(imatch.pa.array(sorted(expected)))))
         assert found.tolist() == sorted(codes.tolist())
 
@@ -47,6 +50,17 @@ def test_edited_texts_and_their_likeness(corpus, rows):
     assert prints[27] == prints[7] and prints[1] == prints[2] != prints[4]
 
 
+def test_edited_copies_stay_alike(corpus):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(3000)]
+    texts = [" ".join(rng.choices(words, k=80)) for _ in range(301)]
+    near = [f"{texts[0]} {' '.join(rng.choices(words, k=4))}" for _ in range(100)]
+    for copies in ([texts[0]] * 100, near):
+        docs = corpus([(3 * i, t) for i, t in enumerate(texts[1:])] + [(3 * i + 1, t) for i, t in enumerate(copies)])
+        found = imatch.edit_stability(docs, imatch.fit_lexicon(docs)).where("doc_id % 3 = 1").toPandas()
+        assert len(found) == 100 and found.near_edited.median() > 0.35 and found.near_edited.min() > 0.1
+
+
 def test_few_rows(corpus):
     lexicon = imatch.fit_lexicon(corpus([]))
     assert len(lexicon) == 0 and imatch.edit_stability(corpus([]), lexicon).count() == 0
