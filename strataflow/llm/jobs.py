@@ -9,6 +9,7 @@ from strataflow.llm.corpus import shared_dir
 from strataflow.llm.decontamination import remove_benchmark_passages
 from strataflow.llm.imatch import edit_stability, fit_lexicon
 from strataflow.llm.labels import held_out
+from strataflow.llm.minhash_dedup import near_duplicate_sets
 from strataflow.llm.packing import pack_documents, token_counts
 from strataflow.llm.quality import fit_quality, score_quality
 from strataflow.llm.secrets import KINDS, find_secrets, fit_formats
@@ -113,3 +114,8 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     found = remove_repeated_bytes(_table(spark, folder, "documents"), length=50)
     counts = ["doc_id", "n_bytes", "n_removed", F.size("repeats").cast("long").alias("n_spans")]
     return found.select(*counts, _sha256("kept").alias("kept_sha256"))
+
+
+def near_duplicate_shingles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the group linked by three-word shingle sets that are at least 85% alike, and whether it names it."""
+    return near_duplicate_sets(_table(spark, folder, "documents"), shingle=3, percent=85)
