@@ -11,6 +11,7 @@ from strataflow.llm.imatch import edit_stability, fit_lexicon
 from strataflow.llm.labels import held_out
 from strataflow.llm.minhash_dedup import near_duplicate_sets
 from strataflow.llm.packing import pack_documents, token_counts
+from strataflow.llm.phrases import collocations
 from strataflow.llm.quality import fit_quality, score_quality
 from strataflow.llm.secrets import KINDS, find_secrets, fit_formats
 from strataflow.llm.simhash_dedup import near_duplicate_groups
@@ -119,3 +120,8 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_shingles(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the group linked by three-word shingle sets that are at least 85% alike, and whether it names it."""
     return near_duplicate_sets(_table(spark, folder, "documents"), shingle=3, percent=85)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two to five words in each language, among those that occur 100 times."""
+    return collocations(_table(spark, folder, "documents"), least=100, longest=5, top=2000)
