@@ -5,9 +5,9 @@ A tree of the forest is one order of the signature's entries: texts are sorted b
 similar texts come to lie side by side. Where few texts share a short prefix the search stops there; crowded regions are
 searched at a greater depth, one that leaves ``REGION`` texts at most.
 
-The search has two steps. First each text is compared with its direct neighbours in every tree, which joins large groups of
-copies by a few links each. Then all texts of a region that are still apart are compared. Signatures only propose links:
-every link is confirmed on the full sets. Equal sets are searched once.
+The search has two steps. First each text is compared with its direct neighbours in a few trees, which joins large groups of
+copies by a few links each. Then the whole forest is searched, and all texts of a region that are still apart are compared.
+Signatures only propose links: every link is confirmed on the full sets. Equal sets are searched once.
 """
 
 from __future__ import annotations
@@ -28,6 +28,10 @@ TREES = 32
 DEPTH = 16
 #: Texts must share so many leading entries in a tree to be compared. A pair of likeness 0.85 does so in half of the trees.
 LEAST_DEPTH = 4
+#: Trees of the first step.
+FIRST_TREES = 3
+#: Pairs in a region must agree in so many of a tree's entries. A pair of likeness 0.8 with a shared prefix hardly ever has fewer.
+LEAST_ENTRIES = 9
 #: Texts in a region of the forest.
 REGION = 48
 #: Pairs whose signatures agree less than this below the wanted likeness are dropped: five standard errors.
@@ -90,17 +94,21 @@ def _sign(shingle: int):
     return run
 
 
-def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _plant(trees: int):
     """Each signature's entries in the order of each tree, big-endian so that bytes sort like numbers."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        signatures = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, _SIZE)
-        for tree, order in enumerate(_ORDERS):
-            entries = signatures[:, order].astype(">u2").tobytes()
-            labels = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * DEPTH), batch.num_rows, [None, pa.py_buffer(entries)])
-            columns = {"tree": pa.array(np.full(batch.num_rows, tree, np.int32)), "label": labels.cast(pa.binary())}
-            yield pa.RecordBatch.from_pydict(columns | {c: batch.column(c) for c in ("code", "root")})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            signatures = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, _SIZE)
+            for tree, order in enumerate(_ORDERS[:trees]):
+                entries = signatures[:, order].astype(">u2").tobytes()
+                labels = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * DEPTH), batch.num_rows, [None, pa.py_buffer(entries)])
+                columns = {"tree": pa.array(np.full(batch.num_rows, tree, np.int32)), "label": labels.cast(pa.binary())}
+                yield pa.RecordBatch.from_pydict(columns | {c: batch.column(c) for c in ("code", "root")})
+
+    return run
 
 
 def _regions(shared: np.ndarray) -> np.ndarray:
@@ -122,8 +130,8 @@ def _search(everywhere: bool):
             return
         code, root, tree = (rows.column(c).to_numpy() for c in ("code", "root", "tree"))
         labels = np.frombuffer(b"".join(rows.column("label").to_pylist()), ">u2").reshape(-1, DEPTH)
-        same = np.logical_and.accumulate(labels[1:] == labels[:-1], axis=1)
-        shared = np.where(tree[1:] == tree[:-1], same.sum(axis=1), 0)
+        shared = np.logical_and.accumulate(labels[1:] == labels[:-1], axis=1).sum(axis=1)
+        shared[tree[1:] != tree[:-1]] = 0
         region = _regions(shared) if everywhere else None
         for step in range(1, REGION if everywhere else 2):
             close = region[step:] == region[:-step] if everywhere else np.zeros(len(code) - step, bool)
@@ -131,6 +139,7 @@ def _search(everywhere: bool):
             if step == 1:
                 close |= shared >= LEAST_DEPTH
             at = np.flatnonzero(close & (root[step:] != root[:-step]))
+            at = at[(labels[at] == labels[at + step]).sum(axis=1) >= LEAST_ENTRIES]
             if len(at):
                 a, b = np.minimum(code[at], code[at + step]), np.maximum(code[at], code[at + step])
                 yield pa.RecordBatch.from_pydict({"a": pa.array(a), "b": pa.array(b)})
@@ -153,9 +162,9 @@ def _likely(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return compared.mapInArrow(_agreement, "a long, b long, likeness double").where(F.col("likeness") >= least - MARGIN)
 
 
-def _candidates(sets: DataFrame, everywhere: bool) -> DataFrame:
+def _candidates(sets: DataFrame, trees: int, everywhere: bool) -> DataFrame:
     spark = sets.sparkSession
-    planted = sets.select("code", "root", "signature").mapInArrow(_plant, "tree int, label binary, code long, root long")
+    planted = sets.select("code", "root", "signature").mapInArrow(_plant(trees), "tree int, label binary, code long, root long")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = planted.repartitionByRange(parts, "tree", "label", "code").sortWithinPartitions("tree", "label", "root", "code")
     return ordered.mapInArrow(_search(everywhere), "a long, b long")
@@ -194,12 +203,6 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, shingle: int,
     return stored(compared.mapInArrow(_compare(percent), "a long, b long"))
 
 
-def _nearest(pairs: DataFrame) -> DataFrame:
-    """For each text, the pair with its most similar neighbour."""
-    best = F.max(F.struct("likeness", "a", "b")).alias("best")
-    return pairs.select(F.explode(F.array("a", "b")).alias("code"), "*").groupBy("code").agg(best).select("best.a", "best.b")
-
-
 def near_duplicate_sets(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents by steps between texts whose shingle sets share at least ``percent`` of all their shingles.
 
@@ -217,10 +220,10 @@ def near_duplicate_sets(docs: DataFrame, shingle: int = 5, percent: int = 80) ->
     firsts = [F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"), F.first("signature").alias("signature")]
     sets = stored(signed.where("n_shingles > 0").groupBy("code").agg(*firsts))
 
-    near = _likely(_candidates(sets.withColumn("root", F.col("code")), everywhere=False), sets, percent / 100)
-    links = _confirmed(_nearest(near), docs, sets, shingle, percent)
+    near = _likely(_candidates(sets.withColumn("root", F.col("code")), FIRST_TREES, everywhere=False), sets, percent / 100)
+    links = _confirmed(near, docs, sets, shingle, percent)
     rooted = stored(sets.join(linked(links), "code", "left").withColumn("root", F.coalesce("root", "code")))
-    apart = _likely(_candidates(rooted, everywhere=True), sets, percent / 100)
+    apart = _likely(_candidates(rooted, TREES, everywhere=True), sets, percent / 100)
     links = links.union(_confirmed(apart, docs, sets, shingle, percent))
 
     groups = linked(links).join(sets.select("code", "first_id"), "code")
