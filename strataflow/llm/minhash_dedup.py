@@ -5,8 +5,9 @@ A tree of the forest is one order of the signature's entries: texts are sorted b
 similar texts come to lie side by side. Where few texts share a short prefix the search stops there; crowded regions are
 searched at a greater depth, one that leaves ``REGION`` texts at most.
 
-The search has two steps. First each text is compared with its direct neighbours in a few trees, which joins large groups of
-copies by a few links each. Then the whole forest is searched, and all texts of a region that are still apart are compared.
+The search has three steps. First each text is compared with its direct neighbours in a few trees, then with those in the
+whole forest, which joins large groups of copies by a few links each. At last all texts of a region are compared. Each step
+leaves out pairs that are in one group already.
 Signatures only propose links: every link is confirmed on the full sets. Equal sets are searched once.
 """
 
@@ -214,17 +215,18 @@ def near_duplicate_sets(docs: DataFrame, shingle: int = 5, percent: int = 80) ->
     texts and texts without words have no shingles and are linked with nothing. Rows with a null id take part, but name a
     group only if it has no other row; their ``kept`` is true only then. An empty table gives an empty result.
     """
+    spark = docs.sparkSession
     docs = id_and_text(docs).withColumn("text_key", F.xxhash64("text"))
     schema = "doc_id long, text_key long, n_shingles long, code long, signature binary"
     signed = stored(docs.mapInArrow(_sign(shingle), schema))
     firsts = [F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"), F.first("signature").alias("signature")]
     sets = stored(signed.where("n_shingles > 0").groupBy("code").agg(*firsts))
 
-    near = _likely(_candidates(sets.withColumn("root", F.col("code")), FIRST_TREES, everywhere=False), sets, percent / 100)
-    links = _confirmed(near, docs, sets, shingle, percent)
-    rooted = stored(sets.join(linked(links), "code", "left").withColumn("root", F.coalesce("root", "code")))
-    apart = _likely(_candidates(rooted, TREES, everywhere=True), sets, percent / 100)
-    links = links.union(_confirmed(apart, docs, sets, shingle, percent))
+    links = spark.createDataFrame([], "a long, b long")
+    for trees, everywhere in ((FIRST_TREES, False), (TREES, False), (TREES, True)):
+        rooted = sets.join(linked(links), "code", "left").withColumn("root", F.coalesce("root", "code"))
+        near = _likely(_candidates(stored(rooted), trees, everywhere), sets, percent / 100)
+        links = links.union(_confirmed(near, docs, sets, shingle, percent))
 
     groups = linked(links).join(sets.select("code", "first_id"), "code")
     names = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
