@@ -31,12 +31,10 @@ DEPTH = 16
 LEAST_DEPTH = 4
 #: Trees of the first step.
 FIRST_TREES = 3
-#: Pairs in a region must agree in so many of a tree's entries. A pair of likeness 0.8 with a shared prefix hardly ever has fewer.
-LEAST_ENTRIES = 9
 #: Texts in a region of the forest.
 REGION = 48
-#: Pairs whose signatures agree less than this below the wanted likeness are dropped: five standard errors.
-MARGIN = 0.112
+#: Likeness is first estimated from one bit of each entry. Pairs this far below the wanted likeness are dropped: 4.5 standard errors.
+MARGIN = 0.15
 
 _SIZE = TREES * DEPTH // 2
 _RNG = np.random.default_rng(11)
@@ -103,10 +101,11 @@ def _plant(trees: int):
             if not batch.num_rows:
                 continue
             signatures = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, _SIZE)
+            bits = pa.array([row.tobytes() for row in np.packbits(signatures & 1, axis=1)], pa.binary())
             for tree, order in enumerate(_ORDERS[:trees]):
                 entries = signatures[:, order].astype(">u2").tobytes()
                 labels = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * DEPTH), batch.num_rows, [None, pa.py_buffer(entries)])
-                columns = {"tree": pa.array(np.full(batch.num_rows, tree, np.int32)), "label": labels.cast(pa.binary())}
+                columns = {"tree": pa.array(np.full(batch.num_rows, tree, np.int32)), "label": labels.cast(pa.binary()), "bits": bits}
                 yield pa.RecordBatch.from_pydict(columns | {c: batch.column(c) for c in ("code", "root")})
 
     return run
@@ -122,8 +121,11 @@ def _regions(shared: np.ndarray) -> np.ndarray:
     return region
 
 
-def _search(everywhere: bool):
-    """Pairs of direct neighbours and, with ``everywhere``, of all texts in a region, unless their roots are the same."""
+def _search(everywhere: bool, least: float):
+    """Pairs of direct neighbours and, with ``everywhere``, of all texts in a region, that may be alike enough.
+
+    Pairs with the same root are left out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
@@ -131,6 +133,7 @@ def _search(everywhere: bool):
             return
         code, root, tree = (rows.column(c).to_numpy() for c in ("code", "root", "tree"))
         labels = np.frombuffer(b"".join(rows.column("label").to_pylist()), ">u2").reshape(-1, DEPTH)
+        bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()), np.uint64).reshape(len(labels), -1)
         shared = np.logical_and.accumulate(labels[1:] == labels[:-1], axis=1).sum(axis=1)
         shared[tree[1:] != tree[:-1]] = 0
         region = _regions(shared) if everywhere else None
@@ -140,7 +143,8 @@ def _search(everywhere: bool):
             if step == 1:
                 close |= shared >= LEAST_DEPTH
             at = np.flatnonzero(close & (root[step:] != root[:-step]))
-            at = at[(labels[at] == labels[at + step]).sum(axis=1) >= LEAST_ENTRIES]
+            differ = np.bitwise_count(bits[at] ^ bits[at + step]).sum(axis=1)  # half of the unequal entries
+            at = at[1 - 2 * differ / _SIZE >= least - MARGIN]
             if len(at):
                 a, b = np.minimum(code[at], code[at + step]), np.maximum(code[at], code[at + step])
                 yield pa.RecordBatch.from_pydict({"a": pa.array(a), "b": pa.array(b)})
@@ -150,25 +154,12 @@ def _search(everywhere: bool):
     return run
 
 
-def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, _SIZE) for c in ("left", "right"))
-        yield pa.RecordBatch.from_pydict({"a": batch.column("a"), "b": batch.column("b"), "likeness": pa.array((left == right).mean(axis=1))})
-
-
-def _likely(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Pairs whose signatures agree nearly as often as those of texts with the wanted likeness."""
-    left, right = (sets.select(F.col("code").alias(k), F.col("signature").alias(s)) for k, s in (("a", "left"), ("b", "right")))
-    compared = pairs.distinct().join(left, "a").join(right, "b").select("a", "b", "left", "right")
-    return compared.mapInArrow(_agreement, "a long, b long, likeness double").where(F.col("likeness") >= least - MARGIN)
-
-
-def _candidates(sets: DataFrame, trees: int, everywhere: bool) -> DataFrame:
+def _candidates(sets: DataFrame, trees: int, everywhere: bool, least: float) -> DataFrame:
     spark = sets.sparkSession
-    planted = sets.select("code", "root", "signature").mapInArrow(_plant(trees), "tree int, label binary, code long, root long")
+    planted = sets.select("code", "root", "signature").mapInArrow(_plant(trees), "tree int, label binary, bits binary, code long, root long")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = planted.repartitionByRange(parts, "tree", "label", "code").sortWithinPartitions("tree", "label", "root", "code")
-    return ordered.mapInArrow(_search(everywhere), "a long, b long")
+    return ordered.mapInArrow(_search(everywhere, least), "a long, b long")
 
 
 def _codes_of(shingle: int):
@@ -225,7 +216,7 @@ def near_duplicate_sets(docs: DataFrame, shingle: int = 5, percent: int = 80) ->
     links = spark.createDataFrame([], "a long, b long")
     for trees, everywhere in ((FIRST_TREES, False), (TREES, False), (TREES, True)):
         rooted = sets.join(linked(links), "code", "left").withColumn("root", F.coalesce("root", "code"))
-        near = _likely(_candidates(stored(rooted), trees, everywhere), sets, percent / 100)
+        near = _candidates(stored(rooted), trees, everywhere, percent / 100)
         links = links.union(_confirmed(near, docs, sets, shingle, percent))
 
     groups = linked(links).join(sets.select("code", "first_id"), "code")
