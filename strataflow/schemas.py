@@ -32,6 +32,8 @@ TRAFFIC_FIELDS: list[tuple[str, str]] = [
     ("EV_Bike", "int"),
 ]
 TRAFFIC_COLUMNS = [name for name, _ in TRAFFIC_FIELDS]
+#: Characters that a text column of a bronze table holds at most.
+TEXT_LIMIT = 255
 
 # Bronze roads columns, in landing-file order.
 ROADS_FIELDS: list[tuple[str, str]] = [

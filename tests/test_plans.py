@@ -5,9 +5,9 @@ import os
 import pytest
 
 from helpers import assert_same_as_sql, bag, duck_rows
-from strataflow.plans import education, education_files, feeds, roads, tables, traffic
+from strataflow.plans import deliveries, education, education_files, education_load, feeds, history, roads, tables, traffic
 
-MODULES = [traffic, roads, education, education_files, feeds, tables]
+MODULES = [traffic, roads, education, education_files, feeds, tables, history, deliveries, education_load]
 CASES = [
     (m, name[:-4].lower())
     for m in MODULES

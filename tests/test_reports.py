@@ -7,8 +7,10 @@ import pytest
 from helpers import bag, duck_rows
 from strataflow.plans import reports
 
+NAMES = ["road_network_summary", "electric_uptake", "busiest_sites", "traffic_network_profile", "like_for_like_growth", "site_register"]
 
-@pytest.mark.parametrize("name", ["road_network_summary", "electric_uptake", "busiest_sites"])
+
+@pytest.mark.parametrize("name", NAMES)
 def test_report_matches_reference_sql(spark, data_dir, name):
     for folder in ("sf0.001", "odd"):
         base = os.path.join(data_dir, folder)
