@@ -107,14 +107,11 @@ class PipelineConfig:
     ``root`` holds one folder per layer (table data) and a separate
     ``_checkpoints`` tree, never inside a landing folder. ``clock`` fixes the
     audit timestamps for tests; by default each load stamps its own time.
-    ``state_partitions`` sizes the dedupe state of the silver layer on its
-    first run (default: the session's shuffle partitions). ``files_per_load``
-    bounds how many landing files one bronze micro-batch takes; each file has
-    its own ``Extract_Time`` all the same, which is what keeps copies in
-    different files apart. ``dedupe_horizon`` (for example ``"1 hour"``) lets
-    silver forget rows loaded that much before the latest load. It bounds the
-    dedupe state, but a load stamped earlier than that is dropped, so it is off
-    unless the loads' clock never goes back.
+    ``state_partitions`` sizes the dedupe state of silver roads on its first
+    run (default: the session's shuffle partitions). ``files_per_load`` bounds
+    how many landing files one bronze micro-batch takes; each file has its own
+    ``Extract_Time`` all the same, which is what keeps copies in different
+    files apart.
     """
 
     env: str
@@ -122,7 +119,6 @@ class PipelineConfig:
     variant: Variant = VARIANT_A
     clock: datetime | None = None
     files_per_load: int = 1000
-    dedupe_horizon: str | None = None
     state_partitions: int | None = None
 
     def __post_init__(self) -> None:

@@ -10,6 +10,9 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
+#: A stream reads every file it has not seen, however old. By default Spark passes over files a week older than the newest.
+EVERY_AGE = {"maxFileAge": "36500d"}
+
 
 def _root_pattern(root: str) -> str:
     bare = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", "", root).rstrip("/")
@@ -44,6 +47,7 @@ def stream_csv(
     """
     reader = (
         spark.readStream.schema(schema)
+        .options(**EVERY_AGE)
         .option("header", True)
         .option("recursiveFileLookup", True)
         .option("enforceSchema", not check_header)
@@ -59,7 +63,7 @@ def whole_files(spark: SparkSession, path: str, stream: bool = False, files_per_
     Reading a file as one value is what gives exact line numbers; it suits
     landing files of modest size (a value is limited to 2 GB).
     """
-    source = spark.readStream if stream else spark.read
+    source = spark.readStream.options(**EVERY_AGE) if stream else spark.read
     reader = source.format("text").option("wholetext", True).option("recursiveFileLookup", True)
     if stream and files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -14,13 +14,16 @@ adds nothing. The transforms are plain DataFrame functions, shared with batch
 use.
 
 Traffic copies are dropped only within one landing file: every file of a load
-has its own ``Extract_Time``, a microsecond after the one before, and silver
-deduplicates on all columns including it. Roads are a small dimension without a
-load time; their dedupe spans all files and runs.
-
-Checkpoints belong to one generation of an environment's tables. The bronze
-traffic table carries the generation's name, so once the tables are dropped no
-later run can pick up a checkpoint that was written for them.
+has its own ``Extract_Time``, a microsecond after the one before. A file lies
+in one load, so silver compares the rows of a load with each other and keeps
+no state. Silver must run after bronze, not beside it, because it takes loads
+whole. Roads are a small dimension without a load time; their dedupe spans all
+files and runs.
+
+Every table carries the name of its generation and that of the table it is
+built from. Its checkpoint belongs to its generation. A table that was dropped
+comes back as a new generation, and the tables built from it are then built
+anew, so dropping any one of them and running again makes all of them whole.
 """
 
 from __future__ import annotations
@@ -28,18 +31,18 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from strataflow.config import PipelineConfig, Variant
 from strataflow.functions import roads as rf, traffic as tf
 from strataflow.functions.cleaning import dedupe, fill_nulls
-from strataflow.schemas import ROADS_FIELDS, ROADS_SCHEMA, TRAFFIC_FIELDS, TRAFFIC_SCHEMA, ddl
+from strataflow.schemas import ROADS_FIELDS, ROADS_SCHEMA, TEXT_LIMIT, TRAFFIC_FIELDS, TRAFFIC_SCHEMA, struct
 from strataflow.sources.files import stream_csv
 from strataflow.streaming.writers import finish, run_stream, state_partitions, use_rocksdb_state, write_stream_batches
 
 TRAFFIC_BRONZE_FIELDS = TRAFFIC_FIELDS + [("Extract_Time", "timestamp")]
-#: Table property that names the generation of an environment's tables.
-GENERATION = "strataflow.generation"
+#: Table properties that name a table's generation and that of the table it is built from.
+GENERATION, SOURCE = "strataflow.generation", "strataflow.source"
 #: Column that carries a row's landing file until it is stamped.
 FILE = "_landing_file"
 
@@ -53,13 +56,8 @@ def setup(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
     Safe to repeat. Returns one row per bronze column: schema_name,
     table_name, position, column_name, data_type.
     """
-    for layer in ("bronze", "silver", "gold"):
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {cfg.schema(layer)} LOCATION '{cfg.schema_location(layer)}'")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {cfg.table('traffic', 'bronze')} ({ddl(TRAFFIC_BRONZE_FIELDS)}) USING parquet "
-        f"OPTIONS (recursiveFileLookup 'true') TBLPROPERTIES ('{GENERATION}' = '{uuid.uuid4().hex[:12]}')"
-    )
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {cfg.table('roads', 'bronze')} ({ddl(ROADS_FIELDS)}) USING parquet")
+    for feed, fields in (("traffic", TRAFFIC_BRONZE_FIELDS), ("roads", ROADS_FIELDS)):
+        prepare(spark, cfg, feed, "bronze", struct(fields))
     rows = []
     for feed in ("traffic", "roads"):
         name = cfg.table(feed, "bronze")
@@ -68,10 +66,33 @@ def setup(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
     return spark.createDataFrame(rows, "schema_name STRING, table_name STRING, position INT, column_name STRING, data_type STRING")
 
 
-def checkpoint(spark: SparkSession, cfg: PipelineConfig, feed: str, layer: str) -> str:
-    """The checkpoint of one layer for the present generation of the environment's tables."""
-    generation = spark.sql(f"SHOW TBLPROPERTIES {cfg.table('traffic', 'bronze')} ('{GENERATION}')").first().value
-    return f"{cfg.checkpoints()}/{generation}/{cfg.schema(layer)}/{feed}"
+def _property(spark: SparkSession, table: str, name: str) -> str | None:
+    found = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    return found.get(name)
+
+
+def prepare(spark: SparkSession, cfg: PipelineConfig, feed: str, layer: str, schema: T.StructType) -> str:
+    """Make the table of one layer ready for a load, and return the checkpoint that goes with it.
+
+    A missing table is created. One that was built from a table which has since been dropped is made anew.
+    """
+    below = {"silver": "bronze", "gold": "silver"}.get(layer)
+    source = _property(spark, cfg.table(feed, below), GENERATION) if below else "landing"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {cfg.schema(layer)} LOCATION '{cfg.schema_location(layer)}'")
+    name = cfg.table(feed, layer)
+    if spark.catalog.tableExists(name) and _property(spark, name, SOURCE) != source:
+        spark.sql(f"DROP TABLE {name}")
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (recursiveFileLookup 'true') "
+            f"TBLPROPERTIES ('{GENERATION}' = '{uuid.uuid4().hex[:12]}', '{SOURCE}' = '{source}')"
+        )
+    return f"{cfg.checkpoints()}/{cfg.schema(layer)}/{feed}/{_property(spark, name, GENERATION)}"
+
+
+def _folder(cfg: PipelineConfig, feed: str, layer: str) -> str:
+    return f"{cfg.schema_location(layer)}/{cfg.table(feed, layer).split('.', 1)[1]}"
 
 
 def reset(spark: SparkSession, cfg: PipelineConfig) -> None:
@@ -84,6 +105,10 @@ def reset(spark: SparkSession, cfg: PipelineConfig) -> None:
         spark.sql(f"DROP SCHEMA IF EXISTS {cfg.schema(layer)} CASCADE")
 
 
+def _append(spark: SparkSession, cfg: PipelineConfig, feed: str, layer: str, df: DataFrame, trigger: str | None):
+    return run_stream(df, cfg.table(feed, layer), prepare(spark, cfg, feed, layer, df.schema), trigger=trigger)
+
+
 # ---- traffic --------------------------------------------------------------
 
 
@@ -93,24 +118,33 @@ def bronze_traffic_stream(spark: SparkSession, cfg: PipelineConfig, landing: str
     return raw.withColumn(FILE, F.col("_metadata.file_path"))
 
 
+def within_limit(rows: DataFrame) -> DataFrame:
+    """The same rows, read with an error if any text is longer than a bronze table takes."""
+    fits = {n: F.when(F.char_length(n) <= TEXT_LIMIT, F.col(n)).when(F.col(n).isNotNull(), _refused(n)) for n, t in TRAFFIC_FIELDS if t == "string"}
+    return rows.withColumns(fits)
+
+
+def _refused(column: str) -> Column:
+    return F.raise_error(F.concat(F.lit(f"{column} is longer than {TEXT_LIMIT} characters: "), F.left(F.col(column), F.lit(40))))
+
+
 def bronze_traffic_load(spark: SparkSession, cfg: PipelineConfig):
     """foreachBatch handler that stamps each file of a load and writes the load as one folder of the table.
 
-    A file's ``Extract_Time`` is the time of the load plus its place among all
-    files so far in microseconds, so two files never share one, also under a
-    fixed clock. A replayed load replaces its own folder.
+    A file's ``Extract_Time`` is the time of the load plus its place in the load in microseconds, so two files never share
+    one. A fixed clock moves on by a whole load each time. A replayed load replaces its own folder. Text over the limit
+    stops the load, and nothing of it is written.
     """
-    name = cfg.table("traffic", "bronze")
-    folder = f"{cfg.schema_location('bronze')}/{name.split('.', 1)[1]}"
+    name, folder = cfg.table("traffic", "bronze"), _folder(cfg, "traffic", "bronze")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        start = cfg.clock + timedelta(microseconds=batch_id * cfg.files_per_load) if cfg.clock else datetime.now(timezone.utc)
         batch = batch.persist()
         try:
             files = [r[0] for r in batch.select(FILE).distinct().orderBy(FILE).collect()]  # at most files_per_load
-            start = (cfg.clock or datetime.now(timezone.utc)) + timedelta(microseconds=batch_id * cfg.files_per_load)
             stamps = [(f, start + timedelta(microseconds=i)) for i, f in enumerate(files)]
             times = batch.sparkSession.createDataFrame(stamps, f"{FILE} STRING, Extract_Time TIMESTAMP")
-            rows = batch.join(F.broadcast(times), FILE).select([n for n, _ in TRAFFIC_BRONZE_FIELDS])
+            rows = within_limit(batch).join(F.broadcast(times), FILE).select([n for n, _ in TRAFFIC_BRONZE_FIELDS])
             rows.write.mode("overwrite").parquet(f"{folder}/load-{batch_id:08d}")
             spark.catalog.refreshTable(name)  # the caller's session; the batch runs in a copy of it
         finally:
@@ -119,16 +153,9 @@ def bronze_traffic_load(spark: SparkSession, cfg: PipelineConfig):
     return handle
 
 
-def silver_traffic_frame(bronze: DataFrame, variant: Variant, horizon: str | None = None) -> DataFrame:
-    """Dedupe (before the fill), fill NULLs, add counts and ``Transformed_Time``.
-
-    On a stream, ``horizon`` bounds the dedupe state by a watermark on
-    ``Extract_Time``. Rows of loads stamped further back than that are dropped.
-    """
-    if bronze.isStreaming and horizon:
-        bronze = bronze.withWatermark("Extract_Time", horizon)
-    rows = dedupe(bronze)
-    rows = fill_nulls(rows, text=variant.text_fill, number=0)
+def silver_traffic_frame(bronze: DataFrame, variant: Variant) -> DataFrame:
+    """Dedupe (before the fill), fill NULLs, add counts and ``Transformed_Time``."""
+    rows = fill_nulls(dedupe(bronze), text=variant.text_fill, number=0)
     rows = tf.with_electric_count(rows, variant.electric_column)
     rows = tf.with_motor_count(rows, variant.motor_column, electric=variant.electric_column)
     return tf.stamp(rows, "Transformed_Time")
@@ -140,22 +167,26 @@ def gold_traffic_frame(silver: DataFrame, variant: Variant) -> DataFrame:
 
 
 def load_bronze_traffic(spark: SparkSession, cfg: PipelineConfig, landing: str, trigger: str | None = "available"):
-    setup(spark, cfg)
+    where = prepare(spark, cfg, "traffic", "bronze", struct(TRAFFIC_BRONZE_FIELDS))
     df = bronze_traffic_stream(spark, cfg, landing)
-    where = checkpoint(spark, cfg, "traffic", "bronze")
     return finish(write_stream_batches(df, bronze_traffic_load(spark, cfg), where, trigger=trigger), trigger)
 
 
 def load_silver_traffic(spark: SparkSession, cfg: PipelineConfig, trigger: str | None = "available"):
-    use_rocksdb_state(spark)
-    df = silver_traffic_frame(spark.readStream.table(cfg.table("traffic", "bronze")), cfg.variant, cfg.dedupe_horizon)
-    with state_partitions(spark, cfg.state_partitions):
-        return run_stream(df, cfg.table("traffic", "silver"), checkpoint(spark, cfg, "traffic", "silver"), trigger=trigger)
+    """Refine the bronze loads that silver has not seen. Each batch is one folder, which a replay replaces."""
+    name, folder = cfg.table("traffic", "silver"), _folder(cfg, "traffic", "silver")
+    bronze = spark.readStream.table(cfg.table("traffic", "bronze"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        silver_traffic_frame(batch, cfg.variant).write.mode("overwrite").parquet(f"{folder}/load-{batch_id:08d}")
+        spark.catalog.refreshTable(name)
+
+    where = prepare(spark, cfg, "traffic", "silver", silver_traffic_frame(bronze, cfg.variant).schema)
+    return finish(write_stream_batches(bronze, handle, where, trigger=trigger), trigger)
 
 
 def load_gold_traffic(spark: SparkSession, cfg: PipelineConfig, trigger: str | None = "available"):
-    df = gold_traffic_frame(spark.readStream.table(cfg.table("traffic", "silver")), cfg.variant)
-    return run_stream(df, cfg.table("traffic", "gold"), checkpoint(spark, cfg, "traffic", "gold"), trigger=trigger)
+    return _append(spark, cfg, "traffic", "gold", gold_traffic_frame(spark.readStream.table(cfg.table("traffic", "silver")), cfg.variant), trigger)
 
 
 def run_traffic(spark: SparkSession, cfg: PipelineConfig, landing: str) -> None:
@@ -184,21 +215,18 @@ def gold_roads_frame(silver: DataFrame) -> DataFrame:
 
 
 def load_bronze_roads(spark: SparkSession, cfg: PipelineConfig, landing: str, trigger: str | None = "available"):
-    setup(spark, cfg)
-    df = bronze_roads_stream(spark, cfg, landing)
-    return run_stream(df, cfg.table("roads", "bronze"), checkpoint(spark, cfg, "roads", "bronze"), trigger=trigger)
+    return _append(spark, cfg, "roads", "bronze", bronze_roads_stream(spark, cfg, landing), trigger)
 
 
 def load_silver_roads(spark: SparkSession, cfg: PipelineConfig, trigger: str | None = "available"):
     use_rocksdb_state(spark)
     df = silver_roads_frame(spark.readStream.table(cfg.table("roads", "bronze")), cfg.variant)
     with state_partitions(spark, cfg.state_partitions):
-        return run_stream(df, cfg.table("roads", "silver"), checkpoint(spark, cfg, "roads", "silver"), trigger=trigger)
+        return _append(spark, cfg, "roads", "silver", df, trigger)
 
 
 def load_gold_roads(spark: SparkSession, cfg: PipelineConfig, trigger: str | None = "available"):
-    df = gold_roads_frame(spark.readStream.table(cfg.table("roads", "silver")))
-    return run_stream(df, cfg.table("roads", "gold"), checkpoint(spark, cfg, "roads", "gold"), trigger=trigger)
+    return _append(spark, cfg, "roads", "gold", gold_roads_frame(spark.readStream.table(cfg.table("roads", "silver"))), trigger)
 
 
 def run_roads(spark: SparkSession, cfg: PipelineConfig, landing: str) -> None:

@@ -5,6 +5,7 @@ import uuid
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import write_file
 from strataflow.config import VARIANT_B, PipelineConfig
@@ -23,9 +24,9 @@ def traffic_line(rid, cat=1, year="2020", length="2.0", ev_car="1", direction="N
     return f"{rid},7,{direction},{year},2020-05-01,8,3,Northmere, Elm Vale ,A1,{cat},X,,51.5,-0.1,{length},1,2,3,4,5,6,{ev_car},1"
 
 
-def land(folder, name, lines, header=HEADER, ending="\n", order=[0]):
+def land(folder, name, lines, header=HEADER, ending="\n", order=[0], days_old=0):
     order[0] += 1
-    write_file(f"{folder}/{name}", ending.join([header] + lines) + ending, time.time_ns() + order[0] * 1_000_000)
+    write_file(f"{folder}/{name}", ending.join([header] + lines) + ending, time.time_ns() + order[0] * 1_000_000 - days_old * 86_400 * 10**9)
 
 
 def cfg(tmp, variant=None):
@@ -107,6 +108,68 @@ def test_a_load_stamped_earlier_reaches_silver(spark, tmp):
     assert spark.table(f"{env}_silver.silver_traffic").count() == 2
 
 
+def test_old_files_are_read(spark, tmp):
+    """A file that keeps an old modification time is new all the same."""
+    header = ",".join(ROADS_HEADER)
+    c, traffic, roads, people = cfg(tmp), f"{tmp}/traffic", f"{tmp}/roads", f"{tmp}/people"
+    for days in (0, 10, 400):
+        land(traffic, f"{days}.csv", [traffic_line(days + 1)], days_old=days)
+        land(roads, f"{days}.csv", [f"{days},1,TM,4,Harrowdale,12.5,7.8,4.0"], header, days_old=days)
+        land(people, f"{days}.csv", [f"Tarn,{days}"], "Country,Citizens", days_old=days)
+        layers.run_traffic(spark, c, traffic)
+        layers.run_roads(spark, c, roads)
+        incremental.ingest_new_files(spark, traffic, f"{tmp}/out", f"{tmp}/ck", TRAFFIC_SCHEMA)
+        feeds.append_citizens(spark, people, f"{tmp}/people_out", f"{tmp}/people_ck")
+        FeedIngestion(spark, people, f"{tmp}/drift", IngestSpec(policy="rescue")).run()
+    assert {r.row_count for r in layers.layer_counts(spark, c).collect()} == {3}
+    assert spark.read.parquet(f"{tmp}/out").count() == spark.read.parquet(f"{tmp}/people_out").count() == 3
+    assert FeedIngestion(spark, people, f"{tmp}/drift", IngestSpec(policy="rescue")).read().count() == 3
+
+
+def test_any_dropped_table_comes_back_whole(spark, tmp):
+    header = ",".join(ROADS_HEADER)
+    c, traffic, roads = cfg(tmp), f"{tmp}/traffic", f"{tmp}/roads"
+
+    def arrive(n):
+        land(traffic, f"{n}.csv", [traffic_line(n), traffic_line(n), traffic_line(100 + n)])
+        land(roads, f"{n}.csv", [f"{n},1,TM,4,Harrowdale,12.5,7.8,4.0", "99,1,TM,4,Harrowdale,12.5,7.8,4.0"], header)
+
+    def run():
+        layers.run_traffic(spark, c, traffic)
+        layers.run_roads(spark, c, roads)
+        return {r.table_name: r.row_count for r in layers.layer_counts(spark, c).collect()}
+
+    arrive(1)
+    run()
+    for n, (feed, layer) in enumerate([(f, y) for f in ("traffic", "roads") for y in ("bronze", "silver", "gold")], 2):
+        spark.sql(f"DROP TABLE {c.table(feed, layer)}")
+        arrive(n)
+        want = {"raw_traffic": 3 * n, "silver_traffic": 2 * n, "gold_traffic": 2 * n, "raw_roads": 2 * n, "silver_roads": n + 1, "gold_roads": n + 1}
+        assert run() == want, (feed, layer)
+    assert run() == want
+
+
+def test_load_times_stay_within_the_load(spark, tmp):
+    c = cfg(tmp)
+    layers.prepare(spark, c, "traffic", "bronze", layers.struct(layers.TRAFFIC_BRONZE_FIELDS))
+    rows = spark.createDataFrame([], TRAFFIC_SCHEMA).withColumn(layers.FILE, F.lit("f"))
+    one = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in TRAFFIC_SCHEMA.fields], F.lit("f").alias(layers.FILE))
+    start = datetime.now(timezone.utc)
+    layers.bronze_traffic_load(spark, c)(rows.union(one), 10_000)
+    stamp = spark.table(c.table("traffic", "bronze")).select(F.unix_micros("Extract_Time")).first()[0] / 1e6
+    assert start.timestamp() - 1e-3 <= stamp <= datetime.now(timezone.utc).timestamp()
+
+
+def test_overlong_text_stops_the_whole_load(spark, tmp):
+    c, landing = cfg(tmp), f"{tmp}/landing"
+    land(landing, "a.csv", [traffic_line(1), traffic_line(2, direction="N" * 255)])
+    layers.load_bronze_traffic(spark, c, landing)
+    land(landing, "b.csv", [traffic_line(3), traffic_line(4, direction="N" * 256)])
+    with pytest.raises(RuntimeError, match="longer than 255 characters"):
+        layers.load_bronze_traffic(spark, c, landing)
+    assert spark.table(c.table("traffic", "bronze")).count() == 2
+
+
 def test_variant_b_names_and_labels(spark, tmp):
     landing, c = f"{tmp}/landing", cfg(tmp, VARIANT_B)
     land(landing, "t.csv", [traffic_line(1, direction="")])
