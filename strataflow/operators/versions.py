@@ -269,8 +269,8 @@ class VersionedTable:
         folder = self._write(rows)
         return self._commit(operation, e.folders + [folder], schema, committed_at, source_rows)
 
-    def overwrite(self, df: DataFrame, replace_schema: bool = False, committed_at: datetime | None = None) -> int:
-        """Replace the contents; with ``replace_schema`` also the schema."""
+    def overwrite(self, df: DataFrame, replace_schema: bool = False, committed_at: datetime | None = None, operation: str | None = None) -> int:
+        """Replace the contents; with ``replace_schema`` also the schema. ``operation`` names the change in the history."""
         e = self.entry()
         if replace_schema:
             schema, rows = df.schema, df
@@ -280,7 +280,7 @@ class VersionedTable:
             check_append(e.schema, df.schema, by="name")
             schema, rows = e.schema, changes.conform(df, e.schema, by="name")
         folder = self._write(rows)
-        return self._commit("WRITE" if not replace_schema else "REPLACE", [folder], schema, committed_at)
+        return self._commit(operation or ("REPLACE" if replace_schema else "WRITE"), [folder], schema, committed_at)
 
     def _touched(self, e: Entry, rows: DataFrame) -> list[str]:
         """Folders of version ``e`` holding at least one of ``rows``.

@@ -45,7 +45,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
 
     ``fault`` names what is wrong with a line, NULL if it is good.
     """
-    rows = L.lines_with_headers(lines).withColumns({"fields": L.split_fields(F.col("line")), "names": L.header_names(F.col("_header"))})
+    rows = L.lines_with_headers(lines).withColumnsRenamed({"_fields": "fields", "_names": "names"})
     texts = rows.select(*_ORDER, "line", "fields", "names", *[_place(n).alias(f"at_{n}") for n, _ in FIELDS])
     texts = texts.withColumns({f"text_{n}": F.when(F.col(f"at_{n}") > 0, F.try_element_at("fields", F.col(f"at_{n}"))) for n, _ in FIELDS})
     typed = texts.withColumns({n: F.struct((F.col(f"at_{n}") > 0).alias("has"), _converted(F.col(f"text_{n}"), t).alias("value")) for n, t in FIELDS})

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 #: A stream reads every file it has not seen, however old. By default Spark passes over files a week older than the newest.
 EVERY_AGE = {"maxFileAge": "36500d"}
@@ -75,16 +75,38 @@ def whole_files(spark: SparkSession, path: str, stream: bool = False, files_per_
     )
 
 
+def numbered_lines(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
+    """Lines of the files under ``root``, or of ``paths`` within it: file_name, 1-based line_no and line (a CR stays).
+
+    Files are read in splits, so a large one is shared by several tasks. Spark numbers the lines of each split as it reads
+    them; the lines in the splits before it, which are counted first, are added.
+    """
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(paths or root)
+    place = [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split")]
+    lines = raw.select(*place, F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    splits = lines.groupBy("path", "split").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    before = splits.select("path", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    number = (F.col("id") + F.col("shift")).cast("int").alias("line_no")
+    return lines.join(before, ["path", "split"]).select(relative_name(F.col("path"), root).alias("file_name"), number, "line")
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Plain text, one row per line with file_name, 1-based line_no and value.
 
     Line endings (LF or CRLF) are removed; header and empty lines are kept.
-    A final line ending does not start another line.
+    A final line ending does not start another line, and an empty file has no lines.
     """
-    files = whole_files(spark, path)
-    body = F.regexp_replace(F.col("value"), "\r?\n\\z", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, "\r?\n", -1)).alias("pos", "value"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "value")
+    return numbered_lines(spark, path).select("file_name", "line_no", F.regexp_replace("line", "\r\\z", "").alias("value"))
+
+
+def new_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the names of landed files, not their contents: path and modificationTime."""
+    fields = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    reader = spark.readStream.format("binaryFile").schema(fields).options(**EVERY_AGE).option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(path).select("path", "modificationTime")
 
 
 def read_json_sql(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:

@@ -53,7 +53,7 @@ def lines_with_headers(lines: DataFrame) -> DataFrame:
     )
     data = lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
     side = F.broadcast(headers) if row_count_at_most(headers, BROADCAST_ROW_LIMIT) else headers
-    return data.join(side, data["file_name"] == side["_hfile"], "inner").drop("_hfile")
+    return split_once(data.join(side, data["file_name"] == side["_hfile"], "inner").drop("_hfile"))
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def file_lines(files: DataFrame, content: str = "value", name: str = "file_name"
         *[c for c in files.columns if c not in (content, name)],
     )
     out = exploded.withColumn("line_no", (F.col("_pos") + 2).cast("int")).withColumn("line", strip_cr(F.col("line")))
-    return out.filter(F.col("line").isNotNull() & (F.col("line") != "")).drop("_pos")
+    return split_once(out.filter(F.col("line").isNotNull() & (F.col("line") != "")).drop("_pos"))
 
 
 def header_fields(header: Column) -> Column:
@@ -88,15 +88,23 @@ def header_names(header: Column) -> Column:
     return F.transform(split_fields(header), lambda h: F.lower(F.trim(h)))
 
 
+def split_once(rows: DataFrame) -> DataFrame:
+    """Add a line's ``_fields`` and, where it carries a header, the header's ``_names``, for all columns to share."""
+    split = {"_fields": split_fields(F.col("line"))}
+    if "_header" in rows.columns:
+        split["_names"] = header_names(F.col("_header"))
+    return rows if "_fields" in rows.columns else rows.withColumns(split)
+
+
 def bind_by_name(column: str) -> Column:
-    """Field text of ``column`` by its position in the file's header; NULL if absent."""
-    pos = F.array_position(header_names(F.col("_header")), column.lower())
-    return F.when(pos > 0, F.try_element_at(split_fields(F.col("line")), pos.cast("int")))
+    """Field text of ``column`` by its position in the file's header; NULL if absent. Needs :func:`split_once`."""
+    pos = F.array_position("_names", column.lower())
+    return F.when(pos > 0, F.try_element_at("_fields", pos.cast("int")))
 
 
 def bind_by_position(index: int) -> Column:
-    """Field text at 0-based ``index``, whatever the header says."""
-    return F.try_element_at(split_fields(F.col("line")), F.lit(index + 1))
+    """Field text at 0-based ``index``, whatever the header says. Needs :func:`split_once`."""
+    return F.try_element_at("_fields", F.lit(index + 1))
 
 
 def cast_text(value: Column, sql_type: str) -> Column:
@@ -108,22 +116,22 @@ def cast_text(value: Column, sql_type: str) -> Column:
 
 def parse_by_name(rows: DataFrame, columns: Mapping[str, str], keep: Sequence[str] = KEEP) -> DataFrame:
     """Bind fields by header name and cast them; a column a file lacks is NULL."""
-    return rows.select(*keep, *[cast_text(bind_by_name(c), t).alias(c) for c, t in columns.items()])
+    return split_once(rows).select(*keep, *[cast_text(bind_by_name(c), t).alias(c) for c, t in columns.items()])
 
 
 def parse_by_position(rows: DataFrame, fields: Sequence[tuple[str, str]], keep: Sequence[str] = KEEP) -> DataFrame:
     """Bind fields by position; extra fields are dropped and missing ones are NULL."""
-    return rows.select(*keep, *[cast_text(bind_by_position(i), t).alias(n) for i, (n, t) in enumerate(fields)])
+    return split_once(rows).select(*keep, *[cast_text(bind_by_position(i), t).alias(n) for i, (n, t) in enumerate(fields)])
 
 
 def rescued(columns: Mapping[str, str]) -> Column:
     """JSON object of header fields outside ``columns`` and of values failing their cast.
 
-    Keys keep header order; empty fields are not rescued; NULL when nothing is.
+    Keys keep header order; empty fields are not rescued; NULL when nothing is. Needs :func:`split_once`.
     """
     known = {c.lower(): t for c, t in columns.items()}
-    names = header_names(F.col("_header"))
-    values = F.slice(F.concat(split_fields(F.col("line")), F.array_repeat(F.lit(None).cast("string"), F.size(names))), 1, F.size(names))
+    names = F.col("_names")
+    values = F.slice(F.concat(F.col("_fields"), F.array_repeat(F.lit(None).cast("string"), F.size(names))), 1, F.size(names))
     original = header_fields(F.col("_header"))
     pairs = F.arrays_zip(names.alias("k"), original.alias("name"), values.alias("v"))
 

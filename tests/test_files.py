@@ -1,11 +1,12 @@
 """File readers on small files written by the tests (contents are made up)."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import write_file
 from strataflow.schemas import TRAFFIC_FIELDS
 from strataflow.sources import lines as L
-from strataflow.sources.files import read_json_sql, read_spaced_csv, read_text_lines, whole_files
+from strataflow.sources.files import numbered_lines, read_json_sql, read_spaced_csv, read_text_lines, whole_files
 from strataflow.sources.ingest import infer_types
 from strataflow.streaming.writers import state_partitions
 
@@ -17,6 +18,22 @@ def test_text_lines_keep_empty_and_header_lines(spark, tmp):
     assert got == [("a.csv", 1, "h1,h2"), ("a.csv", 2, "x,1"), ("a.csv", 3, ""), ("sub/b.csv", 1, "h"), ("sub/b.csv", 2, "last")]
 
 
+def test_a_large_file_is_read_in_splits(spark, tmp):
+    want = [f"{i}," + "x" * (i % 50) for i in range(1, 4000)]
+    write_file(f"{tmp}/t/big.csv", "\n".join(want) + "\n")
+    write_file(f"{tmp}/t/small.csv", "h\n" * 3)
+    write_file(f"{tmp}/t/empty.csv", "")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        lines = numbered_lines(spark, f"{tmp}/t").where("file_name = 'big.csv'")
+        assert lines.select(F.spark_partition_id().alias("p")).distinct().count() > 5
+        assert [(r.line_no, r.line) for r in lines.orderBy("line_no").collect()] == list(enumerate(want, 1))
+        assert numbered_lines(spark, f"{tmp}/t").count() == len(want) + 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_spaced_headers_become_underscores(spark, tmp):
     header = ",".join(n.replace("_", " ") for n, _ in TRAFFIC_FIELDS)
     values = "5,7, E,2020,2020-01-01,9,1,R1,LA,A1,2,a,b,50.5,-1.25,0.0,1,2,3,4,5,6,7,8"

@@ -246,6 +246,27 @@ def test_drop_counts_survive_a_stop_before_the_report(spark, tmp, monkeypatch):
     assert report["traffic_cleaned_dl"] == 1
 
 
+def test_refresh_log_adds_up_after_a_stop(spark, tmp, monkeypatch):
+    job = quality.QualityJob(env=f"q{uuid.uuid4().hex[:8]}", root=f"{tmp}/q")
+    land(f"{tmp}/traffic", "t.csv", [traffic_line(1), traffic_line(2, year="")])
+    land(f"{tmp}/roads", "r.csv", ["10,1,PM,1,Fenwick,1,1,1"], ",".join(ROADS_HEADER))
+    record = quality._record
+
+    def stop_after(*args):
+        record(*args)
+        if args[2] == "traffic_cleaned_dl":
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(quality, "_record", stop_after)
+        quality.refresh(spark, job, f"{tmp}/traffic", f"{tmp}/roads", label="first")
+    for label in ("first", "first", "second"):
+        quality.refresh(spark, job, f"{tmp}/traffic", f"{tmp}/roads", label=label)
+    log = {(r.refresh, r.table_name): tuple(r)[2:] for r in spark.table(job.table(quality.LOG)).collect()}
+    assert log["first", "traffic_cleaned_dl"] == (1, 1, 1) and log["first", "final_gold"] == (1, 0, 1)
+    assert len(log) == 10 and log["second", "traffic_cleaned_dl"] == (0, 0, 1)
+
+
 # Citizens files of countries made up for these tests: one file of five rows, one of them
 # repeated, and a drifting one that adds Year and Month.
 BASE_ROWS = ["Ostrava Isles,12", "Quillon,31", "Veldmark,7", "Ostrava Isles,12", "Tarn,2"]
@@ -341,6 +362,23 @@ def test_running_total_replaces_result_each_batch(spark, tmp):
     assert got == {"Ostrava Isles": 30, "Quillon": 32, "Veldmark": 7, "veldmark": 5, "Tarn": 2}
 
 
+def test_a_replayed_batch_adds_no_version(spark, tmp, monkeypatch):
+    folder, result = f"{tmp}/citizens", VersionedTable(spark, f"{tmp}/totals")
+    land(folder, "base.csv", BASE_ROWS, "Country,Citizens")
+    commit = VersionedTable._commit
+
+    def stop_after(self, *args, **kwargs):
+        commit(self, *args, **kwargs)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(VersionedTable, "_commit", stop_after)
+        feeds.run_running_total(spark, folder, result, f"{tmp}/ck")
+    for _ in range(2):
+        feeds.run_running_total(spark, folder, result, f"{tmp}/ck")
+    assert result.history().count() == 1 and result.read().count() == 4
+
+
 @pytest.mark.parametrize("trigger", ["available", None, "2 minutes"])
 def test_triggers_and_resume(spark, tmp, trigger):
     folder, target = f"{tmp}/citizens", f"{tmp}/out"
