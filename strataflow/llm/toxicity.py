@@ -27,6 +27,8 @@ SAMPLE_ROWS = 8000
 LEAST_DOCS = 4
 #: Standard errors by which a word's share of toxic documents must exceed that of all documents.
 LEAST_EXCESS = 2.5
+#: Sentences less likely to offend than this add nothing to their text, however many there are.
+LEAST_CHANCE = 0.05
 #: Bytes of the openings that count as stems.
 STEMS = (4, 5, 6)
 #: Distinct words whose weight a worker remembers.
@@ -79,7 +81,8 @@ class ToxicityModel:
     def chances(self, words: list[set[bytes]]) -> np.ndarray:
         weight = self.by_word.__getitem__
         sums = np.array([sum(map(weight, own)) for own in words])
-        return 1 / (1 + np.exp(-np.clip(sums + self.bias, -50, 50)))
+        chances = 1 / (1 + np.exp(-np.clip(sums + self.bias, -50, 50)))
+        return np.where(chances >= LEAST_CHANCE, chances, 0.0)
 
     def judge(self, text: str, offending: float) -> tuple[float, list[dict]]:
         """The document's score, and the places (in characters) of sentences that reach ``offending`` by themselves."""
@@ -90,7 +93,7 @@ class ToxicityModel:
         bad = np.flatnonzero(chances >= offending)
         data = text.encode() if len(bad) else b""
         spans = [{"first": len(data[: parts[i][0]].decode()), "last": len(data[: parts[i][1]].decode())} for i in bad]
-        return float(-np.expm1(np.log1p(-np.minimum(chances, 1 - 1e-12)).sum())), spans
+        return max(0.0, float(-np.expm1(np.log1p(-np.minimum(chances, 1 - 1e-12)).sum()))), spans
 
 
 def _telling(texts: list[str], toxic: np.ndarray) -> list[bytes]:
@@ -145,7 +148,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, offending: float = 0.5
 
     Returns one row per input row: ``doc_id``, ``score`` (the chance that the text is toxic) and ``sentences``, the places
     of sentences that reach ``offending`` alone, as character positions (the last exclusive). Only ``text`` is looked at.
-    Null and empty texts score 0. An empty table gives an empty result.
+    Sentences without a suspicious word add nothing, so a text does not become toxic by its length. Null and empty texts
+    score 0. An empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     spans = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))

@@ -3,6 +3,7 @@
 import random
 import zlib
 
+import numpy as np
 import pytest
 
 from strataflow.llm import quality, toxicity
@@ -68,6 +69,16 @@ def test_toxicity_on_held_out_rows(corpus, marked):
     assert sum("grumbl" in p.lower() for p in places) > 0.95 * len(places) > 100
 
 
+def test_length_alone_does_not_condemn_a_text():
+    rng = random.Random(9)
+    texts = [" ".join(line(rng, 8) for _ in range(6)) for _ in range(600)]
+    toxic = np.array([i % 4 == 0 for i in range(600)])
+    model = toxicity.fit([t + " You grumbler." * bool(mark) for t, mark in zip(texts, toxic, strict=True)], toxic)
+    clean = " ".join(line(rng, 8) for _ in range(20_000))
+    assert model.judge(clean, 0.5)[0] < 0.5
+    assert model.judge(clean + " You grumbler.", 0.5)[0] > 0.5
+
+
 def test_sample_leaves_out_the_held_out_fold(corpus, marked):
     rows, marks, labels = marked
     docs = corpus(rows)
