@@ -9,6 +9,10 @@ front-coded: every entry leaves out the prefix it shares with the one before. A
 knows how far each candidate agrees with the last suffix it put out, so it looks at bytes only where two candidates agree
 equally far. The prefixes common to neighbours fall out of the merge, and with them the groups that share an opening; within
 a group, every window around the anchor is traced to the smallest document that holds it.
+
+A line that very many documents share would gather a suffix from each of them in one group, as each goes on in its own way.
+Such wide openings send no suffixes. Their windows are exchanged as hashes instead, so that Spark spreads them over all
+buckets, and a shelf sends each window with its two smallest documents at most.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from strataflow.llm import anchors
@@ -29,10 +34,14 @@ SHELF_BYTES = 8 << 20
 BLOCK_BYTES = 1 << 18
 #: Bytes at an anchor that suffixes must share to meet.
 OPENING = 25
+#: An opening is wide if so many shelves have it in several documents, or so many have it at all.
+WIDE_SHELVES = (16, 4096)
 #: Stands for bytes beyond a document's ends. It never occurs in UTF-8.
 _BEYOND = 0xFF
 _NO_ID = -(2**63)
 _RUNS = "bucket int, shelf long, shared binary, rest binary, ids binary"
+_TOLD = "shelf long, keys binary, late binary, ids binary"
+_TOLD_SCHEMA = pa.schema([("shelf", pa.int64()), ("keys", pa.binary()), ("late", pa.binary()), ("ids", pa.binary())])
 _RUN_SCHEMA = pa.schema([("bucket", pa.int32()), ("shelf", pa.int64()), ("shared", pa.binary()), ("rest", pa.binary()), ("ids", pa.binary())])
 
 RESULT = "doc_id long, n_bytes long, n_removed long, repeats array<struct<first:long,last:long>>, kept binary"
@@ -47,13 +56,18 @@ class _Block:
         self.codes = tx.byte_codes(self.data)
         self.at = self._anchors()
         self.doc = np.searchsorted(self.starts, self.at, "right") - 1
-        self.ids = rows.column("doc_id").fill_null(_NO_ID).to_numpy()[self.doc]
+        self.doc_ids = rows.column("doc_id").fill_null(_NO_ID).to_numpy()
+        self.ids = self.doc_ids[self.doc]
 
     def _anchors(self) -> np.ndarray:
-        """The first smallest opening of every window that lies within a document."""
+        _, picked = self._windows()
+        return picked[np.diff(picked, prepend=-1) > 0]  # windows pick in order
+
+    def _windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every window that lies within a document, and the first smallest opening in it."""
         n = len(self.data)
         if n < self.length:
-            return np.zeros(0, np.int64)
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         hashes = tx.rolling_codes(self.codes, OPENING)
         least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
         wide, span = 1, self.length - OPENING + 1
@@ -63,8 +77,29 @@ class _Block:
         if wide < span:
             least = np.minimum(least[: len(least) - (span - wide)], least[span - wide :])
         ends = np.repeat(self.starts[1:], np.diff(self.starts))[: len(least)]
-        picked = (least[np.arange(self.length, self.length + len(least)) <= ends] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        return picked[np.diff(picked, prepend=-1) > 0]  # windows pick in order
+        first = np.flatnonzero(np.arange(self.length, self.length + len(least)) <= ends)
+        return first, (least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+    def windows_of(self, picked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all windows that pick one of the flagged anchors, and the ids of their documents."""
+        if not picked.any():
+            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        first, at = self._windows()
+        first = first[picked[np.searchsorted(self.at, at)]]
+        return tx.span_codes(self.codes, first, first + self.length), self._owners(first)
+
+    def _owners(self, at: np.ndarray) -> np.ndarray:
+        return self.doc_ids[np.searchsorted(self.starts, at, "right") - 1]
+
+    def late_windows(self, codes: np.ndarray, least: np.ndarray, maybe: np.ndarray) -> np.ndarray:
+        """Where windows start whose hash is among the sorted ``codes`` with a smaller id. ``maybe`` flags low hash bits."""
+        if not len(codes) or len(self.data) < self.length:
+            return np.zeros(0, np.int64)
+        own = tx.rolling_codes(self.codes, self.length)
+        at = np.flatnonzero(maybe[own & np.uint64(len(maybe) - 1)])
+        at = at[anchors.among(codes, own[at])]
+        at = at[at + self.length <= self.starts[np.searchsorted(self.starts, at, "right")]]
+        return at[self._owners(at) > least[np.searchsorted(codes, own[at])]]
 
     def keys(self, buckets: int) -> np.ndarray:
         return anchors.keys(tx.span_codes(self.codes, self.at, self.at + OPENING), buckets)
@@ -106,20 +141,63 @@ def _openings(length: int, buckets: int):
     return run
 
 
+def _repeated(several: int, all_shelves: int):
+    """Give back to each shelf its repeated openings, with the first bit set for wide ones only."""
+
+    def run(bucket: pa.Table) -> pa.Table:
+        hits = anchors.repeated(bucket)
+        if not hits.num_rows:
+            return hits
+        parts = anchors.received(hits, np.uint32)
+        every = np.concatenate(parts)
+        _, same, shelves = np.unique(every >> np.uint32(2), return_inverse=True, return_counts=True)
+        wide = (shelves >= all_shelves) | (np.bincount(same, every >> np.uint32(1) & np.uint32(1)) >= several)
+        marked = np.split((every & np.uint32(0xFFFFFFFC)) | wide[same], np.cumsum([len(p) for p in parts])[:-1])
+        return hits.set_column(2, hits.schema.field(2), pa.array([m.tobytes() for m in marked], pa.binary()))
+
+    return run
+
+
+def _answered(hits: pa.Table, wide: bool) -> np.ndarray:
+    """The wide openings that a shelf got back, or the others."""
+    parts = [x[(x & np.uint32(1) > 0) == wide].tobytes() for x in anchors.received(hits, np.uint32)]
+    return anchors.answered(hits.set_column(2, hits.schema.field(2), pa.array(parts, pa.binary())))
+
+
+def _window_rows(shelf: int, codes: np.ndarray, ids: np.ndarray, buckets: int) -> pa.Table:
+    """Send each window with its two smallest documents, so that a window met twice lies in two documents."""
+    order = np.lexsort((ids, codes))
+    codes, ids = codes[order], ids[order]
+    other = np.ones(len(codes), bool)
+    other[1:] = (codes[1:] != codes[:-1]) | (ids[1:] != ids[:-1])
+    codes, ids = codes[other], ids[other]
+    third = np.zeros(len(codes), bool)
+    third[2:] = codes[2:] == codes[:-2]
+    codes, ids = codes[~third], ids[~third]
+    bucket = anchors.bucket_of(codes, buckets)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    used = np.flatnonzero(np.diff(cuts))
+    parts = [order[cuts[b] : cuts[b + 1]] for b in used]
+    columns = [used, np.full(len(used), shelf), [None] * len(used), [codes[p].tobytes() for p in parts], [ids[p].tobytes() for p in parts]]
+    return pa.table([pa.array(c, f.type) for c, f in zip(columns, _RUN_SCHEMA, strict=True)], schema=_RUN_SCHEMA)
+
+
 def _runs(length: int, buckets: int):
-    """Sort a shelf's suffixes that others may share, and front-code them for each bucket."""
+    """Sort a shelf's suffixes that others may share, and front-code them for each bucket. Add the windows of wide openings."""
 
     def run(shelf: pa.Table, hits: pa.Table) -> pa.Table:
-        known = anchors.answered(hits)
-        if not shelf.num_rows or not len(known):
+        known, wide = _answered(hits, False), _answered(hits, True)
+        if not shelf.num_rows or not len(known) + len(wide):
             return _RUN_SCHEMA.empty_table()
-        rows, ids, bucket = [], [], []
+        rows, ids, bucket, windows = [], [], [], []
         for block in _blocks(shelf, length):
             keys = block.keys(buckets)
             picked = np.flatnonzero(anchors.among(known, keys))
             rows.append(block.suffixes(picked))
             ids.append(block.ids[picked])
             bucket.append((keys[picked] >> np.uint64(32)).astype(np.int64))
+            windows.append(block.windows_of(anchors.among(wide, keys)))
         rows, ids, bucket = np.concatenate(rows), np.concatenate(ids), np.concatenate(bucket)
         order = np.lexsort((ids, rows.view(f"S{rows.shape[1]}").ravel(), bucket))
         rows, ids, bucket = rows[order], ids[order], bucket[order]
@@ -129,9 +207,11 @@ def _runs(length: int, buckets: int):
         cuts = np.searchsorted(bucket, np.arange(buckets + 1))
         used = np.flatnonzero(np.diff(cuts))
         coded = [_front_coded(rows[cuts[b] : cuts[b + 1]]) for b in used]
-        columns = [used, np.full(len(used), shelf.column("shelf")[0].as_py()), *zip(*coded, strict=True)]
-        columns.append([ids[cuts[b] : cuts[b + 1]].tobytes() for b in used])
-        return pa.table([pa.array(c, f.type) for c, f in zip(columns, _RUN_SCHEMA, strict=True)], schema=_RUN_SCHEMA)
+        number = shelf.column("shelf")[0].as_py()
+        shared, rest = zip(*coded, strict=True) if coded else ([], [])
+        columns = [used, np.full(len(used), number), shared, rest, [ids[cuts[b] : cuts[b + 1]].tobytes() for b in used]]
+        suffixes = pa.table([pa.array(c, f.type) for c, f in zip(columns, _RUN_SCHEMA, strict=True)], schema=_RUN_SCHEMA)
+        return pa.concat_tables([suffixes, _window_rows(number, *map(np.concatenate, zip(*windows, strict=True)), buckets)])
 
     return run
 
@@ -214,6 +294,12 @@ def _trace(length: int):
     width = length + before
 
     def run(bucket: pa.Table) -> pa.Table:
+        windows = pc.is_null(bucket.column("shared"))
+        return pa.concat_tables([suffixes(bucket.filter(pc.invert(windows))), _earliest(bucket.filter(windows))])
+
+    def suffixes(bucket: pa.Table) -> pa.Table:
+        if not bucket.num_rows:
+            return _TOLD_SCHEMA.empty_table()
         coded = zip(*(anchors.received(bucket, np.uint8, c) for c in ("shared", "rest")), strict=True)
         runs = [(_decoded(shared, rest, width), shared) for shared, rest in coded]
         ids = np.concatenate(anchors.received(bucket, np.int64, "ids"))
@@ -244,13 +330,29 @@ def _trace(length: int):
         cuts = np.searchsorted(shelf[told][by_shelf], np.arange(len(runs) + 1))
         used = np.flatnonzero(np.diff(cuts))
         parts = [by_shelf[cuts[i] : cuts[i + 1]] for i in used]
-        columns = {"keys": [contexts[p].tobytes() for p in parts], "late": [late[told[p]].tobytes() for p in parts]}
-        shelves = bucket.column("shelf").take(pa.array(used, pa.int64())).combine_chunks()
-        return pa.table({"shelf": shelves, **{k: pa.array(v, pa.binary()) for k, v in columns.items()}})
+        shelves = bucket.column("shelf").take(pa.array(used, pa.int64())).to_pylist()
+        columns = [shelves, [contexts[p].tobytes() for p in parts], [late[told[p]].tobytes() for p in parts], [None] * len(used)]
+        return pa.table(columns, schema=_TOLD_SCHEMA)
 
     return run
 
 
+def _earliest(bucket: pa.Table) -> pa.Table:
+    """Tell each shelf the smallest document of those windows that it also has in a later one."""
+    if not bucket.num_rows:
+        return _TOLD_SCHEMA.empty_table()
+    parts = anchors.received(bucket, np.uint64, "rest")
+    codes, ids = np.concatenate(parts), np.concatenate(anchors.received(bucket, np.int64, "ids"))
+    order = np.argsort(codes)
+    heads = np.flatnonzero(np.diff(codes[order], prepend=~codes[order[:1]]))
+    least = np.empty_like(ids)
+    least[order] = np.repeat(np.minimum.reduceat(ids[order], heads), np.diff(heads, append=len(codes)))
+    late, cuts = ids > least, np.cumsum([0, *map(len, parts)])
+    spans = [(shelf, slice(a, b)) for shelf, a, b in zip(bucket.column("shelf").to_pylist(), cuts[:-1], cuts[1:], strict=True) if late[a:b].any()]
+    keys, firsts = ([x[s][late[s]].tobytes() for _, s in spans] for x in (codes, least))
+    return pa.table([[shelf for shelf, _ in spans], keys, [None] * len(spans), firsts], schema=_TOLD_SCHEMA)
+
+
 def _context_codes(texts: np.ndarray, length: int) -> np.ndarray:
     """The hashes that ``_Block.contexts`` gives the same texts."""
     width = texts.shape[1]
@@ -266,6 +368,14 @@ def _remove(length: int):
     before = length - OPENING
 
     def run(shelf: pa.Table, told: pa.Table) -> pa.Table:
+        whole = pc.is_null(told.column("late"))
+        wide, told = told.filter(whole), told.filter(pc.invert(whole))
+        wide_codes = np.concatenate([np.zeros(0, np.uint64), *anchors.received(wide, np.uint64)])
+        first_ids = np.concatenate([np.zeros(0, np.int64), *anchors.received(wide, np.int64, "ids")])
+        order = np.argsort(wide_codes)
+        wide_codes, first_ids = wide_codes[order], first_ids[order]
+        maybe = np.zeros(1 << 22, bool)
+        maybe[wide_codes & np.uint64(len(maybe) - 1)] = True
         contexts = np.concatenate([np.zeros(0, np.uint64), *anchors.received(told, np.uint64)])
         late = np.concatenate([np.zeros(0, np.uint32), *anchors.received(told, np.uint32, "late")])
         order = np.argsort(contexts)
@@ -287,7 +397,7 @@ def _remove(length: int):
         for block in blocks:
             own = windows[done : done + len(block.at)]
             done += len(own)
-            out.append(_cut(block, own, before))
+            out.append(_cut(block, own, before, block.late_windows(wide_codes, first_ids, maybe)))
         return pa.concat_tables(out) if out else pa.table({n: pa.array([], k) for n, k in _COLUMNS.items()})
 
     return run
@@ -297,10 +407,11 @@ _SPAN = pa.struct([("first", pa.int64()), ("last", pa.int64())])
 _COLUMNS = {"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "repeats": pa.list_(_SPAN), "kept": pa.binary()}
 
 
-def _cut(block: _Block, windows: np.ndarray, before: int) -> pa.Table:
+def _cut(block: _Block, windows: np.ndarray, before: int, more: np.ndarray) -> pa.Table:
+    """Cut out the windows flagged around each anchor, and ``more``, given by their starts."""
     hit = np.flatnonzero(windows)
     at, doc, windows = block.at[hit], block.doc[hit], windows[hit]
-    starts = []
+    starts = [more]
     for back in range(before + 1):
         first = at - back
         inside = (first >= block.starts[doc]) & (first + block.length <= block.starts[doc + 1])
@@ -319,6 +430,14 @@ def _cut(block: _Block, windows: np.ndarray, before: int) -> pa.Table:
     return pa.table({n: c if isinstance(c, pa.ChunkedArray) else pa.array(c, k) for (n, k), c in zip(_COLUMNS.items(), columns, strict=True)})
 
 
+def _exchanged(shelves: DataFrame, length: int) -> DataFrame:
+    """What shelves send to buckets: runs of suffixes, and windows (without ``shared``) where an opening is wide."""
+    buckets = bucket_count(shelves.sparkSession)
+    found = shelves.groupBy("shelf").applyInArrow(_openings(length, buckets), anchors.KEYS)
+    hits = found.groupBy("bucket").applyInArrow(_repeated(*WIDE_SHELVES), anchors.KEYS)
+    return shelves.groupBy("shelf").cogroup(hits.groupBy("shelf")).applyInArrow(_runs(length, buckets), _RUNS)
+
+
 def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     """Remove every byte covered by ``length`` bytes that also start in a document with a smaller id.
 
@@ -331,10 +450,6 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     if not OPENING < length <= OPENING + 31:
         raise ValueError("length must lie between 26 and 56")
-    buckets = bucket_count(docs.sparkSession)
     shelves = on_shelves(docs, SHELF_BYTES)
-    found = shelves.groupBy("shelf").applyInArrow(_openings(length, buckets), anchors.KEYS)
-    hits = found.groupBy("bucket").applyInArrow(anchors.repeated, anchors.KEYS)
-    runs = shelves.groupBy("shelf").cogroup(hits.groupBy("shelf")).applyInArrow(_runs(length, buckets), _RUNS)
-    told = runs.groupBy("bucket").applyInArrow(_trace(length), "shelf long, keys binary, late binary")
+    told = _exchanged(shelves, length).groupBy("bucket").applyInArrow(_trace(length), _TOLD)
     return shelves.groupBy("shelf").cogroup(told.groupBy("shelf")).applyInArrow(_remove(length), RESULT)

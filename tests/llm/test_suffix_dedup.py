@@ -3,6 +3,7 @@ import random
 import numpy as np
 
 from strataflow.llm import suffix_dedup
+from strataflow.llm.corpus import on_shelves
 from strataflow.llm.suffix_dedup import merge_runs, remove_repeated_bytes
 
 
@@ -32,11 +33,27 @@ def test_matches_brute_force(corpus, monkeypatch):
     rows = [(i * 2, "".join(rng.choice(phrase) if rng.random() < 0.5 else rng.choice("xyzü") * rng.randint(1, 9) for _ in range(14))) for i in range(70)]
     rows += [(1, None), (3, ""), (301, rows[3][1]), (301, rows[3][1]), (None, rows[4][1]), (302, "a" * 400), (303, "a" * 300), (5, "short")]
     rows += [(304, rows[6][1][:50]), (305, rows[6][1][:49]), (306, "ab" * 80), (307, "ba" * 80), (308, "\x00" * 90), (309, "\x00" * 70)]
-    for length in (50, 30):
+    for length, wide in ((50, (16, 4096)), (30, (16, 4096)), (50, (1, 2)), (30, (3, 5))):
+        monkeypatch.setattr(suffix_dedup, "WIDE_SHELVES", wide)
         got = remove_repeated_bytes(corpus(rows), length).collect()
         assert sorted((str(r.doc_id), r.n_bytes, r.n_removed, len(r.repeats), bytes(r.kept)) for r in got) == expected(rows, length)
 
 
+def test_a_shared_line_gathers_no_group(corpus, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SHELF_BYTES", 4000)
+    rng = random.Random(12)
+    line = "Permission is granted to anyone who obtains a copy of this made-up text, without charge. "
+    most = []
+    for n in (300, 1200):
+        rows = [(i, "".join(rng.choices("abcdefgh ", k=150)) + line + "".join(rng.choices("abcdefgh ", k=150))) for i in range(n)]
+        sent = suffix_dedup._exchanged(on_shelves(corpus(rows), 4000), 50)
+        sizes = sent.selectExpr("bucket", "coalesce(length(shared), length(rest) div 8) AS n").groupBy("bucket").sum("n")
+        suffixes = sent.where("shared is not null").selectExpr("coalesce(sum(length(shared)), 0)").first()[0]
+        most.append((suffixes, sizes.agg({"sum(n)": "max"}).first()[0] / n))
+    assert most[1][0] < 600  # under one for two documents: only openings that reach beyond the line, each in few documents
+    assert most[1][1] < 1.3 * most[0][1]  # its windows spread over the buckets
+
+
 def test_merge_orders_rows_and_their_common_prefixes():
     rng = np.random.default_rng(3)
     for count in (1, 2, 3, 9):
