@@ -175,7 +175,7 @@ def _window_rows(shelf: int, codes: np.ndarray, ids: np.ndarray, buckets: int) -
     third[2:] = codes[2:] == codes[:-2]
     codes, ids = codes[~third], ids[~third]
     bucket = anchors.bucket_of(codes, buckets)
-    order = np.argsort(bucket, kind="stable")
+    order = np.lexsort((ids, bucket))  # ids in a row compress well
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
     used = np.flatnonzero(np.diff(cuts))
     parts = [order[cuts[b] : cuts[b + 1]] for b in used]
