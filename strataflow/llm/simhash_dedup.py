@@ -1,19 +1,20 @@
 """Near-duplicate groups by SimHash, linked through vantage-point trees.
 
 Each text becomes a 64-bit fingerprint of its word shingles. Fingerprints that differ in at most ``max_bits`` bits are
-linked, and linked documents form a group. If two fingerprints differ in at most ``max_bits`` bits, one of their halves
-differs in at most half as many, so a tree over each half finds every pair with a small search radius.
-
-A vantage point cuts a set at the median distance to it. By the triangle inequality only fingerprints within the radius
-of that boundary can have partners on the other side; they visit both sides as guests. The upper levels of the trees
-deal fingerprints to shards, the lower ones are built inside each shard, where whole groups are joined at once and pairs
-are never listed: a fingerprint leaves a shard with one link at most, however large its group.
+linked, and linked documents form a group. Cut into ``max_bits + 2`` parts, two linked fingerprints have at least two parts
+in common, so each fingerprint is sent once for every pair of parts (15 times for four bits, however large the corpus) and
+meets those that share the pair.
+
+There a vantage-point tree finds the partners. A vantage point cuts a set at the median distance to it. By the triangle
+inequality only fingerprints within ``max_bits`` of that boundary can have partners on the other side; they visit both
+sides as guests. Whole groups are joined at once and pairs are never listed: a fingerprint leaves a shard with one link at
+most, however large its group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,8 @@ from pyspark.sql import functions as F
 from strataflow.llm import text as tx
 from strataflow.llm.corpus import id_and_text, stored
 
-#: Fingerprints that are at home in one shard, about; the depth of the shared tree follows from it.
-SHARD_SIZE = 1 << 13
-#: Fingerprints that the shared tree's vantage points and medians are taken from. Every fingerprint is searched.
-TREE_SAMPLE = 8192
+#: Fingerprints that one task searches at a time, about.
+SHARD_ROWS = 1 << 16
 _LEAF = 128
 
 
@@ -59,68 +58,33 @@ def _fingerprints(shingle: int):
     return run
 
 
-@dataclass
-class _Node:
-    point: np.uint32
-    radius: int
-    inner: _Node | int
-    outer: _Node | int
+def _masks(max_bits: int) -> list[int]:
+    """Every pair of parts, as bits of a fingerprint, that two linked fingerprints may have in common.
+
+    Of ``max_bits + 2`` parts, ``max_bits`` differing bits leave at least two untouched.
+    """
+    edges = [64 * i // (max_bits + 2) for i in range(max_bits + 3)]
+    parts = [(1 << b) - (1 << a) for a, b in pairwise(edges)]
+    return [a | b for a, b in combinations(parts, 2)]
+
+
+def _deal(codes: DataFrame, masks: list[int]) -> DataFrame:
+    """Each ``code`` once for every mask, with a ``key`` that stands for the mask and the bits under it."""
+    signed = np.array(masks, np.uint64).view(np.int64).tolist()
+    keys = [F.xxhash64(F.lit(i), F.col("code").bitwiseAND(F.lit(mask).cast("long"))) for i, mask in enumerate(signed)]
+    return codes.select("code", F.explode(F.array(*keys)).alias("key"))
 
 
-def _cut(halves: np.ndarray, home: np.ndarray, rng: np.random.Generator) -> tuple[np.uint32, int] | None:
+def _cut(codes: np.ndarray, home: np.ndarray, rng: np.random.Generator) -> tuple[np.uint64, int] | None:
     """A vantage point and the median distance to it, or None where no point tells the residents apart."""
-    for point in halves[home[rng.integers(0, len(home), 3)]]:
-        away = np.bitwise_count(halves[home] ^ point)
+    for point in codes[home[rng.integers(0, len(home), 3)]]:
+        away = np.bitwise_count(codes[home] ^ point)
         radius = int(np.partition(away, (len(away) - 1) // 2)[(len(away) - 1) // 2])
         if radius < away.max():
             return point, radius
     return None
 
 
-def _sides(away: np.ndarray, radius: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which entries can have a partner among the residents inside the radius, and which outside."""
-    return away <= radius + reach, away > radius - reach
-
-
-def _tree(halves: np.ndarray, depth: int, leaves: Iterator[int], rng: np.random.Generator) -> _Node | int:
-    cut = _cut(halves, np.arange(len(halves)), rng) if depth and len(halves) > 1 else None
-    if cut is None:
-        return next(leaves)
-    point, radius = cut
-    inside = np.bitwise_count(halves ^ point) <= radius
-    inner = _tree(halves[inside], depth - 1, leaves, rng)
-    return _Node(point, radius, inner, _tree(halves[~inside], depth - 1, leaves, rng))
-
-
-def _half(codes: np.ndarray, side: int) -> np.ndarray:
-    return (codes >> np.uint64(32 * side)).astype(np.uint32)
-
-
-def _visits(node: _Node | int, halves: np.ndarray, at: np.ndarray, home: np.ndarray, reach: int) -> Iterator:
-    """Every shard that the entries ``at`` visit, with whether they live there."""
-    if isinstance(node, int):
-        yield node, at, home
-        return
-    away = np.bitwise_count(halves[at] ^ node.point)
-    inner, outer = _sides(away, node.radius, reach)
-    inside = away <= node.radius
-    yield from _visits(node.inner, halves, at[inner], (home & inside)[inner], reach)
-    yield from _visits(node.outer, halves, at[outer], (home & ~inside)[outer], reach)
-
-
-def _deal(trees: list[_Node | int], reach: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = batch.column("code").to_numpy().view(np.uint64)
-            for side, tree in enumerate(trees):
-                every = np.arange(len(codes))
-                for leaf, at, home in _visits(tree, _half(codes, side), every, np.ones(len(codes), bool), reach):
-                    shard = pa.array(np.full(len(at), 2 * leaf + side), pa.int32())
-                    yield pa.RecordBatch.from_arrays([shard, pa.array(codes[at].view(np.int64)), pa.array(home)], ["shard", "code", "home"])
-
-    return run
-
-
 def _roots(parent: np.ndarray, at: np.ndarray) -> np.ndarray:
     above = parent[at]
     while not np.array_equal(above, at):
@@ -128,18 +92,18 @@ def _roots(parent: np.ndarray, at: np.ndarray) -> np.ndarray:
     return at
 
 
-def _join_near(codes: np.ndarray, halves: np.ndarray, home: np.ndarray, max_bits: int, parent: np.ndarray) -> None:
-    """Search the residents' partners among all entries, and join what is linked in ``parent``."""
+def _join_near(codes: np.ndarray, members: np.ndarray, max_bits: int, parent: np.ndarray) -> None:
+    """Search all partners among the members, and join what is linked in ``parent``."""
     rng = np.random.default_rng(0)
-    todo = [(home, np.arange(len(codes)))]
+    todo = [(members, members)]
     while todo:
         home, near = todo.pop()
-        cut = _cut(halves, home, rng) if len(home) > _LEAF else None
+        cut = _cut(codes, home, rng) if len(home) > _LEAF else None
         if cut:
             point, radius = cut
-            inner, outer = _sides(np.bitwise_count(halves[near] ^ point), radius, max_bits // 2)
-            inside = np.bitwise_count(halves[home] ^ point) <= radius
-            todo += [(home[inside], near[inner]), (home[~inside], near[outer])]
+            inside = np.bitwise_count(codes[home] ^ point) <= radius
+            away = np.bitwise_count(codes[near] ^ point).astype(np.int64)
+            todo += [(home[inside], near[away <= radius + max_bits]), (home[~inside], near[away > radius - max_bits])]
             continue
         rows = max(1, (1 << 18) // max(1, len(near)))
         for part in range(0, len(home), rows):
@@ -151,11 +115,15 @@ def _join_near(codes: np.ndarray, halves: np.ndarray, home: np.ndarray, max_bits
 
 def _link(max_bits: int):
     def link(shard: pa.Table) -> pa.Table:
-        codes = shard.column("code").to_numpy().view(np.uint64)
-        order = np.argsort(codes)
-        codes, home = codes[order], shard.column("home").to_numpy(zero_copy_only=False)[order]
+        codes, at = np.unique(shard.column("code").to_numpy().view(np.uint64), return_inverse=True)
+        keys = shard.column("key").to_numpy()
+        order = np.argsort(keys)
+        edges = np.flatnonzero(np.diff(keys[order])) + 1
+        starts, ends = np.append(0, edges), np.append(edges, len(keys))
+        shared = ends - starts > 1
         parent = np.arange(len(codes))
-        _join_near(codes, _half(codes, shard.column("shard")[0].as_py() % 2), np.flatnonzero(home), max_bits, parent)
+        for a, b in zip(starts[shared].tolist(), ends[shared].tolist(), strict=True):
+            _join_near(codes, np.unique(at[order[a:b]]), max_bits, parent)
         roots = _roots(parent, np.arange(len(codes)))
         apart = roots != np.arange(len(codes))
         return pa.table({"a": codes[apart].view(np.int64), "b": codes[roots[apart]].view(np.int64)})
@@ -198,12 +166,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4)
     columns = id_and_text(docs)
     prints = stored(columns.mapInArrow(_fingerprints(shingle), "doc_id long, code long"))
     codes = prints.groupBy("code").agg(F.min("doc_id").alias("first_id"))
-    count = codes.count()
-    depth = max(0, int(count / SHARD_SIZE).bit_length())
-    drawn = codes.select("code").orderBy(F.xxhash64("code")).limit(TREE_SAMPLE).toArrow()
-    sample = drawn.column("code").to_numpy().view(np.uint64)
-    trees = [_tree(_half(sample, side), depth, iter(range(1 << depth)), np.random.default_rng(side)) for side in (0, 1)]
-    dealt = codes.select("code").mapInArrow(_deal(trees, max_bits // 2), "shard int, code long, home boolean")
+    masks = _masks(max_bits)
+    shards = codes.count() * len(masks) // SHARD_ROWS + 1
+    dealt = _deal(codes, masks).withColumn("shard", F.pmod("key", F.lit(shards)))
     roots = _merged(dealt.groupBy("shard").applyInArrow(_link(max_bits), "a long, b long"))
     if roots is None:
         named = codes.select("code", F.col("first_id").alias("component_id"))

@@ -27,7 +27,7 @@ def groups(rows, bits):
 
 
 def test_matches_brute_force(corpus, monkeypatch):
-    monkeypatch.setattr(simhash_dedup, "SHARD_SIZE", 16)
+    monkeypatch.setattr(simhash_dedup, "SHARD_ROWS", 64)
     monkeypatch.setattr(simhash_dedup, "_LEAF", 4)
     rng = random.Random(5)
     base = [" ".join(rng.choices(["Alpha", "beta", "gämma", "Delta", "eps"], k=120)) for _ in range(12)]
@@ -43,16 +43,27 @@ def test_matches_brute_force(corpus, monkeypatch):
         assert sorted(((r.doc_id, r.fingerprint, r.component_id) for r in got), key=str) == groups(rows, bits)
 
 
-def test_search_joins_every_near_pair():
+def test_search_joins_exactly_the_near_pairs(monkeypatch):
+    monkeypatch.setattr(simhash_dedup, "_LEAF", 8)
     rng = np.random.default_rng(1)
     seeds = rng.integers(0, 2**63, 300, dtype=np.uint64)
-    flips = np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, (3, 300), dtype=np.uint64), axis=0)
+    flips = np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, (5, 300), dtype=np.uint64), axis=0)
     codes = np.unique(np.concatenate([seeds, seeds ^ flips]))
-    parent = [np.arange(len(codes)) for _ in range(2)]
-    for side in (0, 1):
-        simhash_dedup._join_near(codes, simhash_dedup._half(codes, side), np.arange(len(codes)), 4, parent[side])
-    joined = sum(int((p != np.arange(len(codes))).sum()) for p in parent)
-    assert joined >= 300
+    parent = np.arange(len(codes))
+    simhash_dedup._join_near(codes, np.arange(len(codes)), 4, parent)
+    near = np.bitwise_count(codes[:, None] ^ codes) <= 4
+    roots = simhash_dedup._roots(parent, np.arange(len(codes)))
+    assert np.array_equal(roots, near.argmax(axis=1))  # seeds lie far apart, so groups are pairs
+
+
+def test_linked_fingerprints_share_a_pair_of_parts():
+    rng = random.Random(3)
+    for bits, copies in ((0, 1), (4, 15), (9, 55)):
+        masks = simhash_dedup._masks(bits)
+        assert len(masks) == copies
+        for _ in range(300):
+            flips = sum(1 << b for b in rng.sample(range(64), bits))
+            assert any(not flips & mask for mask in masks)
 
 
 def test_empty_table(corpus):
