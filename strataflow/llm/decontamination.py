@@ -7,8 +7,10 @@ whose neighbouring words also stand side by side in some item are streamed: else
 
 from __future__ import annotations
 
-from collections import defaultdict
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataflow.llm import text as tx
-from strataflow.llm.corpus import id_and_text, with_row
+from strataflow.llm.corpus import id_and_text, stored, with_row
 
-#: Benchmark text held by one automaton. A larger benchmark is searched by several, one after another.
-AUTOMATON_BYTES = 16 << 20
+#: Benchmark text that the driver turns into one automaton at a time.
+AUTOMATON_BYTES = 1 << 20
+#: Automata that a worker holds at once. A larger benchmark is searched in several passes over the texts.
+AUTOMATA = 16
 #: Digits, letters and everything outside ASCII make words; A to Z count as a to z.
 WORD_BYTES = tx.byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 _NORMAL = bytes(b + 32 if 0x41 <= b <= 0x5A else b if WORD_BYTES[b] else 0x20 for b in range(256))
@@ -30,33 +34,16 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_NORMAL).split()
 
 
-class Automaton:
-    """All runs of words of the items, and which windows of ``window`` words belong to which item.
+class _Runs:
+    """An automaton under construction: for each state the states that follow, its longest run and its suffix link."""
 
-    An item with fewer words is a window as a whole.
-    """
-
-    def __init__(self, items: list[tuple[str, list[bytes]]], window: int):
-        self.window = window
-        self.shortest = min([window, *(len(words) for _, words in items)])
-        self.ids: dict[bytes, int] = {}
-        self.pairs: set[tuple[int, int]] = set()
+    def __init__(self, items: list[list[int]]):
         self.next: list[dict[int, int]] = [{}]
-        self.length, self.link = [0], [-1]
-        self.owners: dict[tuple[int, int], set[str]] = defaultdict(set)  # by state and window length
-        coded = [(name, [self.ids.setdefault(w, len(self.ids)) for w in words]) for name, words in items if words]
-        for _, codes in coded:
-            self.pairs.update(zip(codes, codes[1:], strict=False))
+        self.length, self.link = array("i", [0]), array("i", [-1])
+        for codes in items:
             last = 0
             for code in codes:
                 last = self._extend(last, code)
-        self.level = self._levels()
-        for name, codes in coded:
-            size = min(window, len(codes))
-            for _, state, length in self._stream(codes):
-                if length >= size:
-                    self.owners[self._ancestor(state, size), size].add(name)
-        self.sizes = sorted({size for _, size in self.owners} - {window})
 
     def _extend(self, last: int, code: int) -> int:
         if code in self.next[last]:  # a run that another item already brought
@@ -86,10 +73,51 @@ class Automaton:
             last = self.link[last]
         return short
 
-    def _levels(self) -> list[int]:
+
+def _key(first: int, second: int) -> int:
+    return first << 32 | second
+
+
+def _flat(keys: np.ndarray, kind: str) -> array:
+    """Numbers as an array that plain Python reads fast."""
+    return array(kind, keys.astype(kind).tobytes())
+
+
+class Automaton:
+    """All runs of words of the items, and which windows of ``window`` words belong to which item.
+
+    An item with fewer words is a window as a whole. Items are given as numbers of their words. States, steps and owners
+    lie in sorted arrays, some 50 bytes for each word of the items.
+    """
+
+    def __init__(self, items: list[tuple[str, list[int]]], window: int):
+        self.window = window
+        self.shortest = min([window, *(len(codes) for _, codes in items)])
+        self.names = [name for name, _ in items]
+        runs = _Runs([codes for _, codes in items])
+        self.length, self.link = runs.length, runs.link
+        steps = np.fromiter((_key(s, c) for s, follow in enumerate(runs.next) for c in follow), np.int64)
+        targets = np.fromiter((t for follow in runs.next for t in follow.values()), np.int32)
+        del runs
+        order = np.argsort(steps)
+        self.steps, self.targets = _flat(steps[order], "q"), _flat(targets[order], "i")
+        self.pairs = np.unique(np.fromiter((_key(*p) for _, codes in items for p in pairwise(codes)), np.int64))
+        self.level = self._levels()
+        windows, owners = array("q"), array("i")
+        for number, (_, codes) in enumerate(items):
+            size = min(window, len(codes))
+            for _, state, length in self._stream(codes):
+                if length >= size:
+                    windows.append(_key(self._ancestor(state, size), size))
+                    owners.append(number)
+        owned = np.unique(np.rec.fromarrays([np.array(windows, np.int64), np.array(owners, np.int32)], names="window,owner"))
+        self.windows, self.owners = _flat(owned.window, "q"), _flat(owned.owner, "i")
+        self.sizes = sorted({len(codes) for _, codes in items if len(codes) < window})
+
+    def _levels(self) -> array:
         """For each state, the one that its last ``window`` words lead to, or -1 where its runs are shorter."""
-        level = [-1] * len(self.next)
-        for state in sorted(range(len(self.next)), key=self.length.__getitem__):
+        level = array("i", [-1]) * len(self.length)
+        for state in np.argsort(np.array(self.length), kind="stable").tolist():
             if self.length[state] >= self.window:
                 above = self.link[state]
                 level[state] = state if self.length[above] < self.window else level[above]
@@ -102,62 +130,92 @@ class Automaton:
             state = self.link[state]
         return state
 
+    def _step(self, state: int, code: int) -> int:
+        """The state that a word leads to, or -1."""
+        key = _key(state, code)
+        at = bisect_left(self.steps, key)
+        return self.targets[at] if at < len(self.steps) and self.steps[at] == key else -1
+
     def _stream(self, codes: list[int]) -> Iterator[tuple[int, int, int]]:
         """After each word: its position, the state, and the length of the longest run that ends there."""
         state = length = 0
         for i, code in enumerate(codes):
-            while state and code not in self.next[state]:
+            after = self._step(state, code)
+            while state and after < 0:
                 state = self.link[state]
                 length = self.length[state]
-            if code in self.next[state]:
-                state = self.next[state][code]
+                after = self._step(state, code)
+            if after >= 0:
+                state = after
                 length += 1
             yield i, state, length
 
-    def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
+    def _owners(self, state: int, size: int) -> list[str]:
+        """The items that have the window of ``size`` words which ends in a state."""
+        key = _key(self._ancestor(state, size), size)
+        first = bisect_left(self.windows, key)
+        return [self.names[i] for i in self.owners[first : bisect_left(self.windows, key + 1, first)]]
+
+    def find(self, codes: np.ndarray) -> tuple[list[tuple[int, int]], set[str]]:
         """Where windows of the items occur, as (first word, words), and the items they belong to."""
-        get = self.ids.get
-        codes = [get(w, -1) for w in words]
         spans, items = [], set()
         for a, b in self._stretches(codes):
-            for i, state, length in self._stream(codes[a:b]):
-                if length >= self.window and (owners := self.owners.get((self.level[state], self.window))):
-                    spans.append((a + i + 1 - self.window, self.window))
-                    items |= owners
-                for size in self.sizes:
-                    if length >= size and (owners := self.owners.get((self._ancestor(state, size), size))):
+            for i, state, length in self._stream(codes[a:b].tolist()):
+                for size in (self.window, *self.sizes):
+                    if length >= size and (owners := self._owners(state, size)):
                         spans.append((a + i + 1 - size, size))
-                        items |= owners
+                        items.update(owners)
         return spans, items
 
-    def _stretches(self, codes: list[int]) -> Iterator[tuple[int, int]]:
+    def _stretches(self, codes: np.ndarray) -> list[tuple[int, int]]:
         """Runs of known words, cut where two neighbours never stand side by side in an item."""
-        known = np.array(codes) >= 0
-        edges = np.flatnonzero(np.diff(known, prepend=False, append=False)).tolist()
-        for a, b in zip(edges[::2], edges[1::2], strict=True):
-            if b - a < self.shortest:
-                continue
-            start = a
-            for i in range(a + 1, b + 1):
-                if i == b or (codes[i - 1], codes[i]) not in self.pairs:
-                    if i - start >= self.shortest:
-                        yield start, i
-                    start = i
+        pairs = codes[:-1] << 32 | codes[1:]
+        at = np.searchsorted(self.pairs, pairs)
+        beside = np.append(self.pairs, -1)[at] == pairs
+        beside &= (codes[:-1] >= 0) & (codes[1:] >= 0)
+        edges = np.concatenate([[0], np.flatnonzero(~beside) + 1, [len(codes)]])
+        long = (np.diff(edges) >= self.shortest) & (np.append(codes, -1)[edges[:-1]] >= 0)
+        return list(zip(edges[:-1][long].tolist(), edges[1:][long].tolist(), strict=True))
+
+
+class Benchmark:
+    """Several automata with one numbering of words."""
+
+    def __init__(self, window: int):
+        self.window = window
+        self.numbers: dict[bytes, int] = {}
+        self.automata: list[Automaton] = []
+
+    def add(self, items: Iterator[tuple[str, str | None]]) -> None:
+        number = self.numbers
+        coded = [(name, [number.setdefault(w, len(number)) for w in words_of(text)]) for name, text in items]
+        self.automata.append(Automaton([(name, codes) for name, codes in coded if codes], self.window))
+
+    def find(self, text: str | None) -> tuple[list[tuple[int, int]], set[str]]:
+        """Where windows of the items occur in a text, as (first word, words), and the items they belong to."""
+        get = self.numbers.get
+        codes = np.array([get(w, -1) for w in words_of(text)], np.int64)
+        spans, items = [], set()
+        for automaton in self.automata:
+            more, names = automaton.find(codes)
+            spans += more
+            items |= names
+        return spans, items
 
 
 _SPAN = pa.struct([("first", pa.int64()), ("n", pa.int64())])
 _FOUND = "spans array<struct<first:long,n:long>>, items array<string>"
 
 
-def _search(automaton):
-    """Add what one automaton finds to what earlier ones found."""
+def _search(benchmark):
+    """Add what one part of the benchmark has in the texts to what earlier parts had."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine = automaton.value
+        part = benchmark.value
         for rows in tx.blocks(batches):
             spans, items = rows.column("spans").to_pylist(), rows.column("items").to_pylist()
             for i, text in enumerate(rows.column("text")):
-                more, names = machine.find(words_of(text.as_py()))
+                more, names = part.find(text.as_py())
                 if more:
                     spans[i] = spans[i] + [{"first": a, "n": n} for a, n in more]
                     items[i] = sorted(names.union(items[i]))
@@ -229,10 +287,13 @@ def remove_benchmark_passages(
     slices = size // AUTOMATON_BYTES + 1
     empty = F.from_json(F.lit("[]"), "array<string>")
     found = texts.withColumns({"spans": F.from_json(F.lit("[]"), "array<struct<first:long,n:long>>"), "items": empty})
-    for part in range(slices):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == part).distinct().toLocalIterator()
-        automaton = Automaton([(r.item_id, words) for r in rows if (words := words_of(r.text))], window)
-        shared = docs.sparkSession.sparkContext.broadcast(automaton)
-        found = found.mapInArrow(_search(shared), with_row(f"doc_id long, text string, {_FOUND}", texts))
+    for first in range(0, slices, AUTOMATA):
+        benchmark = Benchmark(window)
+        for part in range(first, min(first + AUTOMATA, slices)):
+            rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == part).distinct()
+            benchmark.add((r.item_id, r.text) for r in rows.toLocalIterator())
+        shared = docs.sparkSession.sparkContext.broadcast(benchmark)
+        searched = stored(found) if first else found  # so that no task holds two parts of the benchmark
+        found = searched.mapInArrow(_search(shared), with_row(f"doc_id long, text string, {_FOUND}", texts))
     columns = "doc_id long, n_words long, n_hit long, items array<string>, clean_text string"
     return found.mapInArrow(_clean(max_words, max_share), with_row(columns, texts))

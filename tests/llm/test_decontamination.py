@@ -1,3 +1,4 @@
+import pickle
 import random
 import re
 
@@ -37,8 +38,9 @@ def test_matches_brute_force(spark, corpus, monkeypatch):
     items = [(i, line(rng.randint(3, 14))) for i in range(12)] + [(50, "unique"), (51, ""), (52, None), (3, line(9))]
     rows = [(i, line(rng.randint(0, 80))) for i in range(60)]
     rows += [(100 + i, f"start {t} end") for i, t in items] + [(None, items[0][1]), (7, rows[7][1]), (300, None)]
-    for size in (16 << 20, 60):  # one automaton, then several
+    for size, at_once in ((1 << 20, 16), (60, 16), (150, 2)):  # one automaton, several, several passes
         monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", size)
+        monkeypatch.setattr(decontamination, "AUTOMATA", at_once)
         got = remove_benchmark_passages(corpus(rows), table(spark, items), window=6).collect()
         assert sorted(((r.doc_id, r.n_words, r.n_hit, r.items) for r in got), key=str) == expected(rows, items, 6)
 
@@ -53,6 +55,16 @@ def test_cuts_passages_and_drops_covered_texts(spark, corpus):
     assert got[3].clean_text == other and got[3].items == []
 
 
+def test_automata_stay_small():
+    rng = random.Random(4)
+    known = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(5000)]
+    items = [(str(i), " ".join(rng.choices(known, k=50))) for i in range(600)]
+    benchmark = decontamination.Benchmark(10)
+    benchmark.add(iter(items))
+    assert len(pickle.dumps(benchmark)) < 15 * sum(len(t) for _, t in items)
+    assert benchmark.find(f"x {items[7][1]} y")[1] == {"7"}
+
+
 def test_empty_tables(spark, corpus):
     assert remove_benchmark_passages(corpus([]), table(spark, [])).count() == 0
     assert remove_benchmark_passages(corpus([(1, "a b")]), table(spark, [])).first().n_hit == 0
