@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataflow.llm import text as tx
-from strataflow.llm.corpus import id_and_text, stored
+from strataflow.llm.corpus import id_and_text, stored, with_row
 
 #: Fingerprints that one task searches at a time, about.
 SHARD_ROWS = 1 << 16
@@ -53,7 +53,7 @@ def _fingerprints(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in tx.blocks(batches):
             codes = np.array([fingerprint(t.as_py(), shingle) for t in rows.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(codes.view(np.int64))], ["doc_id", "code"])
+            yield tx.result(rows, code=pa.array(codes.view(np.int64)))
 
     return run
 
@@ -153,18 +153,19 @@ def _merged(links: DataFrame) -> DataFrame | None:
     return found
 
 
-def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4, keep_rows: bool = False) -> DataFrame:
     """Group documents whose SimHash fingerprints are linked by steps of at most ``max_bits`` differing bits.
 
     ``docs`` needs ``doc_id`` (integer) and ``text``; other columns are ignored. Returns one row per input row:
-    ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id in its group, itself included.
+    ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id in its group, itself included. With
+    ``keep_rows`` a struct ``row`` holds the input's other columns.
 
     Texts are lower-cased (A to Z) and split at white space. A text shorter than a shingle is one shingle. Null and
     empty texts have fingerprint zero and are linked like any other. Rows with a null id take part, but never name a
     group unless it has no other row. An empty table gives an empty result.
     """
-    columns = id_and_text(docs)
-    prints = stored(columns.mapInArrow(_fingerprints(shingle), "doc_id long, code long"))
+    texts = id_and_text(docs, keep_rows)
+    prints = stored(texts.mapInArrow(_fingerprints(shingle), with_row("doc_id long, code long", texts)))
     codes = prints.groupBy("code").agg(F.min("doc_id").alias("first_id"))
     masks = _masks(max_bits)
     shards = codes.count() * len(masks) // SHARD_ROWS + 1
@@ -177,4 +178,4 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4)
         names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
         named = rooted.join(names, "root").select("code", "component_id")
     shown = F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint")
-    return prints.join(named, "code").select("doc_id", shown, "component_id")
+    return prints.join(named, "code").select("doc_id", shown, "component_id", *(["row"] if keep_rows else []))
