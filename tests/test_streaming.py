@@ -11,6 +11,7 @@ from helpers import write_file
 from strataflow.config import VARIANT_B, PipelineConfig
 from strataflow.operators.versions import VersionedTable
 from strataflow.schemas import ROADS_HEADER, TRAFFIC_COLUMNS, TRAFFIC_SCHEMA, spaced
+from strataflow.sources.files import LISTING_TASKS
 from strataflow.sources.ingest import FeedIngestion, IngestSpec
 from strataflow.streaming import feeds, incremental, layers, quality
 from strataflow.streaming.writers import write_stream
@@ -389,3 +390,20 @@ def test_triggers_and_resume(spark, tmp, trigger):
     rows = spark.read.parquet(target)
     assert rows.count() == 8
     assert rows.filter("file_name = 'c2.csv' AND line_no = 2").first().Citizens == 4
+
+
+def test_hinted_columns_need_no_look_at_the_whole_folder(spark, tmp, monkeypatch):
+    write_file(f"{tmp}/landing/a.csv", "Country,Citizens\nX,1\n")
+    job = FeedIngestion(spark, f"{tmp}/landing", f"{tmp}/out", IngestSpec(policy="add", hints={"Country": "string", "Citizens": "bigint"}))
+    monkeypatch.setattr("strataflow.sources.ingest.infer_types", lambda *_: pytest.fail("types were inferred"))
+    job.run()
+    assert [tuple(r) for r in job.read().collect()] == [("a.csv", 2, "X", 1)]
+
+
+def test_readers_look_up_many_files_in_few_tasks(spark, tmp):
+    for i in range(40):
+        write_file(f"{tmp}/landing/{i}.csv", f"Country,Citizens\nX,{i}\n")
+    spark.conf.unset(LISTING_TASKS)
+    feeds.append_citizens(spark, f"{tmp}/landing", f"{tmp}/out", f"{tmp}/checkpoint")
+    assert spark.read.parquet(f"{tmp}/out").count() == 40
+    assert int(spark.conf.get(LISTING_TASKS)) < 40
