@@ -3,7 +3,9 @@
 Each text is the set of its word shingles, and its signature holds the smallest hash of that set under many hash functions.
 A tree of the forest is one order of the signature's entries: texts are sorted by their entries in that order, so that
 similar texts come to lie side by side. Where few texts share a short prefix the search stops there; crowded regions are
-searched at a greater depth, one that leaves ``REGION`` texts at most.
+searched at a greater depth, one that leaves ``REGION`` texts at most. In a large group of near copies, texts may be alike
+only to the one they were made from, and seldom lie beside it. So every text of a crowded region is also compared with the
+most central ones there, at each depth.
 
 The search has three steps. First each text is compared with its direct neighbours in a few trees, then with those in the
 whole forest, which joins large groups of copies by a few links each. At last all texts of a region are compared. Each step
@@ -33,6 +35,8 @@ LEAST_DEPTH = 4
 FIRST_TREES = 3
 #: Texts in a region of the forest.
 REGION = 48
+#: Central texts of a crowded region, and how many of them, the likest, are proposed to each text.
+CENTRES, PROPOSED = 8, 2
 #: Likeness is first estimated from one bit of each entry. Pairs this far below the wanted likeness are dropped: 4.5 standard errors.
 MARGIN = 0.15
 
@@ -121,8 +125,33 @@ def _regions(shared: np.ndarray) -> np.ndarray:
     return region
 
 
+def _central(shared: np.ndarray, bits: np.ndarray, root: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of texts in crowded regions with central texts there that have another root, and the bits in which they differ.
+
+    Central texts are those nearest to the majority of the region in each bit.
+    """
+    done = set()
+    for depth in range(LEAST_DEPTH, DEPTH + 1):
+        bounds = np.concatenate([[0], np.flatnonzero(shared < depth) + 1, [len(root)]])
+        for i in np.flatnonzero(np.diff(bounds) > REGION):
+            a, b = int(bounds[i]), int(bounds[i + 1])
+            if (a, b) in done or (root[a:b] == root[a]).all():
+                continue
+            done.add((a, b))
+            own = bits[a:b]
+            ones = np.unpackbits(own.view(np.uint8), axis=1).sum(axis=0, dtype=np.int64)
+            middle = np.packbits(2 * ones > b - a).view(np.uint64)
+            centres = np.argsort(np.bitwise_count(own ^ middle).sum(axis=1), kind="stable")[:CENTRES]
+            differ = np.stack([np.bitwise_count(own ^ own[c]).sum(axis=1, dtype=np.int64) for c in centres])
+            differ[root[a:b] == root[a + centres][:, None]] = _SIZE
+            for best in np.argsort(differ, axis=0, kind="stable")[:PROPOSED]:
+                yield np.arange(a, b), a + centres[best], differ[best, np.arange(b - a)]
+
+
 def _search(everywhere: bool, least: float):
-    """Pairs of direct neighbours and, with ``everywhere``, of all texts in a region, that may be alike enough.
+    """Pairs of direct neighbours, of texts with central ones and, with ``everywhere``, of all texts in a region.
+
+    Only pairs that may be alike enough are given.
 
     Pairs with the same root are left out.
     """
@@ -136,6 +165,10 @@ def _search(everywhere: bool, least: float):
         bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()), np.uint64).reshape(len(labels), -1)
         shared = np.logical_and.accumulate(labels[1:] == labels[:-1], axis=1).sum(axis=1)
         shared[tree[1:] != tree[:-1]] = 0
+        for at, centre, differ in _central(shared, bits, root):
+            near = 1 - 2 * differ / _SIZE >= least - MARGIN
+            one, other = code[at[near]], code[centre[near]]
+            yield pa.RecordBatch.from_pydict({"a": pa.array(np.minimum(one, other)), "b": pa.array(np.maximum(one, other))})
         region = _regions(shared) if everywhere else None
         for step in range(1, REGION if everywhere else 2):
             close = region[step:] == region[:-step] if everywhere else np.zeros(len(code) - step, bool)

@@ -56,5 +56,17 @@ def test_large_group_of_near_copies_and_a_very_long_text(corpus):
     assert (got[1000], got[1001], got[1002]) == (1000, 1000, 1000 if 100 * (240_000 - 2) >= 85 * (280_000 - 2) else 1002)
 
 
+def test_near_copies_that_are_alike_only_to_their_common_source(corpus):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(200)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 600):
+        words = list(base)
+        for k in range(5):  # 15 of 198 shingles: 86% alike to the source, 75% to each other
+            words[rng.randrange(3 + k * 39, 36 + k * 39)] = f"changed{i}_{k}"
+        rows.append((i, " ".join(words)))
+    assert {r.component_id for r in near_duplicate_sets(corpus(rows), 3, 85).collect()} == {0}
+
+
 def test_empty_table(corpus):
     assert near_duplicate_sets(corpus([])).count() == 0
