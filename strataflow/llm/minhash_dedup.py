@@ -9,7 +9,7 @@ most central ones there, at each depth.
 
 The search has three steps. First each text is compared with its direct neighbours in a few trees, then with those in the
 whole forest, which joins large groups of copies by a few links each. At last all texts of a region are compared. Each step
-leaves out pairs that are in one group already.
+leaves out pairs that are in one group already and those that an earlier step has compared.
 Signatures only propose links: every link is confirmed on the full sets. Equal sets are searched once.
 """
 
@@ -218,8 +218,7 @@ def _compare(percent: int):
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs whose full sets are alike enough."""
-    pairs = stored(pairs.select("a", "b").distinct())
+    """The pairs whose full sets are alike enough. ``pairs`` holds each pair once."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("code")).distinct().join(sets.select("code", "text_key"), "code")
     texts = docs.join(wanted, "text_key").dropDuplicates(["code"]).select("code", "text")
     full = stored(texts.mapInArrow(_codes_of(shingle), "code long, shingles binary"))
@@ -246,11 +245,13 @@ def near_duplicate_sets(docs: DataFrame, shingle: int = 5, percent: int = 80) ->
     firsts = [F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"), F.first("signature").alias("signature")]
     sets = stored(signed.where("n_shingles > 0").groupBy("code").agg(*firsts))
 
-    links = spark.createDataFrame([], "a long, b long")
+    links = compared = spark.createDataFrame([], "a long, b long")
     for trees, everywhere in ((FIRST_TREES, False), (TREES, False), (TREES, True)):
         rooted = sets.join(linked(links), "code", "left").withColumn("root", F.coalesce("root", "code"))
-        near = _candidates(stored(rooted), trees, everywhere, percent / 100)
-        links = links.union(_confirmed(near, docs, sets, shingle, percent))
+        near = _candidates(stored(rooted), trees, everywhere, percent / 100).distinct()
+        new = stored(near.join(compared, ["a", "b"], "left_anti"))
+        links = links.union(_confirmed(new, docs, sets, shingle, percent))
+        compared = compared.union(new)
 
     groups = linked(links).join(sets.select("code", "first_id"), "code")
     names = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))

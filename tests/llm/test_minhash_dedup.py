@@ -1,6 +1,7 @@
 import random
 import re
 
+from strataflow.llm import minhash_dedup
 from strataflow.llm.minhash_dedup import near_duplicate_sets
 
 
@@ -68,5 +69,25 @@ def test_near_copies_that_are_alike_only_to_their_common_source(corpus):
     assert {r.component_id for r in near_duplicate_sets(corpus(rows), 3, 85).collect()} == {0}
 
 
+def test_no_pair_is_compared_twice(corpus, monkeypatch):
+    rng = random.Random(7)
+    base = [f"w{i}" for i in range(200)]
+    rows = []
+    for i in range(150):
+        words = list(base)
+        for k in range(4):  # 12 of 198 shingles: 78 to 80% alike, so that pairs are proposed but refused
+            words[rng.randrange(3 + k * 48, 45 + k * 48)] = f"changed{i}_{k}"
+        rows.append((i, " ".join(words)))
+    steps, confirmed = [], minhash_dedup._confirmed
+
+    def counted(pairs, *rest):
+        steps.append({(r.a, r.b) for r in pairs.collect()})
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(minhash_dedup, "_confirmed", counted)
+    assert near_duplicate_sets(corpus(rows), 3, 85).where("kept").count() > 100
+    assert all(steps) and len(set.union(*steps)) == sum(map(len, steps))
+
+
 def test_empty_table(corpus):
     assert near_duplicate_sets(corpus([])).count() == 0
