@@ -11,7 +11,7 @@ from helpers import write_file
 from strataflow.config import VARIANT_B, PipelineConfig
 from strataflow.operators.versions import VersionedTable
 from strataflow.schemas import ROADS_HEADER, TRAFFIC_COLUMNS, TRAFFIC_SCHEMA, spaced
-from strataflow.sources.files import LISTING_TASKS
+from strataflow.sources.files import LISTING_TASKS, numbered_lines
 from strataflow.sources.ingest import FeedIngestion, IngestSpec
 from strataflow.streaming import feeds, incremental, layers, quality
 from strataflow.streaming.writers import write_stream
@@ -400,6 +400,23 @@ def test_hinted_columns_need_no_look_at_the_whole_folder(spark, tmp, monkeypatch
     assert [tuple(r) for r in job.read().collect()] == [("a.csv", 2, "X", 1)]
 
 
+def test_one_read_of_the_folder_types_all_new_columns_of_a_batch(spark, tmp, monkeypatch):
+    folder, reads = f"{tmp}/landing", []
+    land(folder, "a.csv", ["X,1"], "Country,Citizens")
+    land(folder, "b.csv", ["X,1,2020"], "Country,Citizens,Year")
+    land(folder, "c.csv", ["X,1,2020,web"], "Country,Citizens,Year,Channel")
+
+    def counted(session, root, paths=None):
+        reads.append(paths)
+        return numbered_lines(session, root, paths)
+
+    monkeypatch.setattr("strataflow.sources.ingest.numbered_lines", counted)
+    job = FeedIngestion(spark, folder, f"{tmp}/out", IngestSpec(policy="add"))
+    job.run()
+    assert job.versions()[-1][1] == [("Country", "string"), ("Citizens", "int"), ("Year", "int"), ("Channel", "string")]
+    assert reads.count(None) == 1
+
+
 def test_readers_look_up_many_files_in_few_tasks(spark, tmp):
     for i in range(40):
         write_file(f"{tmp}/landing/{i}.csv", f"Country,Citizens\nX,{i}\n")
