@@ -400,6 +400,16 @@ def test_hinted_columns_need_no_look_at_the_whole_folder(spark, tmp, monkeypatch
     assert [tuple(r) for r in job.read().collect()] == [("a.csv", 2, "X", 1)]
 
 
+def test_headers_of_a_batch_are_looked_up_once(spark, tmp, monkeypatch):
+    folder = citizens(tmp)
+    monkeypatch.setattr("strataflow.sources.lines.row_count_at_most", lambda *_: pytest.fail("headers were counted again"))
+    job = FeedIngestion(spark, folder, f"{tmp}/out", IngestSpec(policy="ignore", hints={"Country": "string", "Citizens": "bigint"}))
+    job.run()
+    rows = sorted((r.file_name, r.line_no, f"{r.Country},{r.Citizens}") for r in job.read().collect())
+    wider = [r.rsplit(",", 2)[0] for r in DRIFT_ROWS]
+    assert rows == [(name, i, r) for name, own in (("base.csv", BASE_ROWS), ("wider.csv", wider)) for i, r in enumerate(own, 2)]
+
+
 def test_one_read_of_the_folder_types_all_new_columns_of_a_batch(spark, tmp, monkeypatch):
     folder, reads = f"{tmp}/landing", []
     land(folder, "a.csv", ["X,1"], "Country,Citizens")
