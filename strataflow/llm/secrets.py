@@ -1,12 +1,13 @@
 """Credentials in texts: known patterns, and formats learned from them.
 
-Three patterns name credentials for certain. Their values, drawn from a sample of the documents, are the labelled examples
-for grammar inference: all examples of a kind form a prefix tree, and states whose continuations agree statistically are
-merged into a small probabilistic automaton. Every other token that holds a digit and is long enough is then scored by each
-automaton and by one of ordinary tokens. It counts as a secret if it fits a kind of credential as well as the examples do,
-and better than it fits the ordinary ones. Ordinary examples are only those that look it (numbers, and words with numbers):
-what is merely unlabelled may be a credential, however often it occurs. Weak passwords look ordinary too. They teach no
-format, or else ``figure12`` would be a secret for the sake of ``dragon12``; and words that texts use keep their numbers.
+Three patterns name credentials for certain. Their values, found in all documents, are the labelled examples for grammar
+inference: up to a thousand different examples of a kind form a prefix tree, and states whose continuations agree
+statistically are merged into a small probabilistic automaton. Every other token that holds a digit and is long enough
+is then scored by each automaton and by one of ordinary tokens. It counts as a secret if it fits a kind of credential as
+well as the examples do, and better than it fits the ordinary ones. Ordinary examples are only those that look it
+(numbers, and words with numbers): what is merely unlabelled may be a credential, however often it occurs. Weak
+passwords look ordinary too. They teach no format, or else ``figure12`` would be a secret for the sake of ``dragon12``;
+and words that texts use keep their numbers.
 """
 
 from __future__ import annotations
@@ -24,10 +25,9 @@ from pyspark.sql import functions as F
 from strataflow.llm import text as tx
 from strataflow.llm.corpus import id_and_text, stored, with_row
 
-#: Documents that examples are drawn from, about, and examples of each kind.
-SAMPLE_ROWS = 20_000
+#: Different examples of each kind that an automaton is built from.
 EXAMPLES = 1000
-#: Plain words of the sample that are remembered, the most widespread first.
+#: Plain words that are remembered, the most widespread first.
 WORDS = 100_000
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex")
@@ -217,14 +217,14 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(values, pa.binary())], ["kind", "value"])
 
 
-def fit_formats(docs: DataFrame, rows: int = SAMPLE_ROWS) -> Formats:
-    """Learn credential formats from about ``rows`` documents, drawn by a hash of their ids.
+def fit_formats(docs: DataFrame) -> Formats:
+    """Learn credential formats and plain words from all documents.
+
+    Where a kind has more than ``EXAMPLES`` different examples, those with the lowest hashes build its automaton.
 
     Null and empty texts teach nothing. Without any example of a kind, none of that kind is learned.
     """
-    share = min(1.0, rows / max(1, docs.count()))
-    drawn = docs.where(F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(1_000_000)) < int(share * 1_000_000))
-    texts = drawn.select(F.col("text").cast("string").alias("text"))
+    texts = docs.select(F.col("text").cast("string").alias("text"))
     found = stored(texts.mapInArrow(_examples, "kind int, value binary").distinct())
     values = {k: found.where(F.col("kind") == k).orderBy(F.xxhash64("value"), "value").limit(EXAMPLES) for k in (-1, 0, 1, 2)}
     picked = values[-1].union(values[0]).union(values[1]).union(values[2]).toArrow()

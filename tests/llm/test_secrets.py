@@ -93,6 +93,12 @@ def test_grammar_merges_alike_states():
     assert grammar.score(b"ID-01234567890123456789") > -3.5
 
 
+def test_every_document_teaches_its_words(corpus):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = ["w" + "".join(letters[i // 26**k % 26] for k in range(4)) for i in range(22_000)]
+    assert fit_formats(corpus(list(enumerate(words)))).words == {w.encode() for w in words}
+
+
 def test_nothing_to_learn_from(corpus):
     empty = corpus([])
     formats = fit_formats(empty)
