@@ -1,8 +1,8 @@
 """Credentials in texts: known patterns, and formats learned from them.
 
 Three patterns name credentials for certain. Their values, found in all documents, are the labelled examples for grammar
-inference: up to a thousand different examples of a kind form a prefix tree, and states whose continuations agree
-statistically are merged into a small probabilistic automaton. Every other token that holds a digit and is long enough
+inference: the different examples of a kind are counted in a prefix tree of the beginnings they share, and states whose
+continuations agree statistically are merged into a small probabilistic automaton. Every other token that holds a digit and is long enough
 is then scored by each automaton and by one of ordinary tokens. It counts as a secret if it fits a kind of credential as
 well as the examples do, and better than it fits the ordinary ones. Ordinary examples are only those that look it
 (numbers, and words with numbers): what is merely unlabelled may be a credential, however often it occurs. Weak
@@ -13,8 +13,8 @@ and words that texts use keep their numbers.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from strataflow.llm import text as tx
 from strataflow.llm.corpus import id_and_text, stored, with_row
 
-#: Different examples of each kind that an automaton is built from.
-EXAMPLES = 1000
+#: Branches that an automaton's tree starts with, at most. What is counted in it are all examples.
+BRANCHES = 1000
 #: Plain words that are remembered, the most widespread first.
 WORDS = 100_000
 #: Kinds in the order in which spans with the same start are listed.
@@ -52,6 +52,7 @@ TOKEN_LENGTH = 16
 MASK = "[secret]"
 
 Span = tuple[int, int, int]  # first byte, number of the kind, last byte (exclusive)
+Total = Callable[[Callable[[list[bytes]], Counter]], Mapping[tuple[int, int], int]]
 
 
 def known_spans(data: bytes, tokens: list[tuple[int, int]]) -> list[Span]:
@@ -83,14 +84,21 @@ def long_tokens(rows: pa.RecordBatch, least: int) -> Iterator[tuple[bytes, list[
 
 
 class Grammar:
-    """A probabilistic automaton inferred from example strings."""
+    """A probabilistic automaton inferred from example strings.
 
-    def __init__(self, examples: Iterable[bytes], alpha: float = 0.05):
+    It starts as the prefix tree of ``examples``. All it counts is counted by ``total``, which applies a function to lists
+    of strings and adds up the numbers that it returns for each key: by default those of the examples, or of many more
+    strings than would fit here.
+    """
+
+    def __init__(self, examples: Collection[bytes], total: Total | None = None, alpha: float = 0.05):
+        total = total or (lambda count: count(examples))
         self.next: list[dict[int, int]] = [{}]
-        self.count: list[dict[int, int]] = [defaultdict(int)]  # of each character; -1 is the end
+        self.merged = False
         for text in examples:
             self._add(text)
         self.slack = np.sqrt(0.5 * np.log(2 / alpha))
+        self.count = self._counts(total(self.steps))
         kept, at = [0], 0
         while at < len(kept):  # states reached from kept ones are merged into one of them or kept themselves
             for symbol in sorted(self.next[kept[at]]):
@@ -104,21 +112,46 @@ class Grammar:
                     self.next[kept[at]][symbol] = same
                     self._fold(same, child)
             at += 1
+        self.merged = True
+        self.count = self._counts(total(self.steps))
         self.chance = [{s: np.log2(n / sum(c.values())) for s, n in c.items()} for c in self.count]
-        self.shortest = min(map(len, examples), default=TOKEN_LENGTH)
-        own = sorted(self.score(x) for x in examples)
-        self.least = own[len(own) // 50] if own else np.inf
+        own = sorted(total(self.marks).items())
+        self.shortest = min((length for (_, length), _ in own), default=TOKEN_LENGTH)
+        below = np.cumsum([n for _, n in own])
+        self.least = own[np.searchsorted(below, below[-1] // 50, "right")][0][0] / 1000 if own else np.inf
+
+    def steps(self, texts: Iterable[bytes]) -> Counter:
+        """How often strings leave each state with each character; -1 is the end. In the tree, they are followed while they are in it."""
+        found = Counter()
+        for text in texts:
+            state = 0
+            for symbol in text:
+                found[state, symbol] += 1
+                after = self.next[state].get(symbol)
+                if after is None and not self.merged:
+                    break
+                state = state if after is None else after
+            else:
+                found[state, -1] += 1
+        return found
+
+    def marks(self, texts: Iterable[bytes]) -> Counter:
+        """How many strings have each score, in thousandths of a bit, and length."""
+        return Counter((int(np.floor(1000 * self.score(text))), len(text)) for text in texts)
+
+    def _counts(self, steps: Mapping[tuple[int, int], int]) -> list[dict[int, int]]:
+        count = [defaultdict(int) for _ in self.next]
+        for (state, symbol), n in steps.items():
+            count[state][symbol] = n
+        return count
 
     def _add(self, text: bytes) -> None:
         state = 0
         for symbol in text:
-            self.count[state][symbol] += 1
             if symbol not in self.next[state]:
                 self.next[state][symbol] = len(self.next)
                 self.next.append({})
-                self.count.append(defaultdict(int))
             state = self.next[state][symbol]
-        self.count[state][-1] += 1
 
     def _alike(self, a: int, b: int) -> bool:
         """Whether two states' continuations differ by no more than chance allows (Hoeffding's bound), and so on below."""
@@ -217,21 +250,43 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(values, pa.binary())], ["kind", "value"])
 
 
+def _totals(values: DataFrame) -> Total:
+    """Apply a counting function to all values, in Spark's tasks, and add up its numbers."""
+
+    def total(count: Callable[[list[bytes]], Counter]) -> dict[tuple[int, int], int]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batches:
+                found = count(rows.column("value").to_pylist())
+                columns = [[a for a, _ in found], [b for _, b in found], list(found.values())]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "n"])
+
+        sums = values.mapInArrow(run, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")).toArrow()
+        keys = zip(sums.column("a").to_pylist(), sums.column("b").to_pylist(), strict=True)
+        return dict(zip(keys, sums.column("n").to_pylist(), strict=True))
+
+    return total
+
+
+def _grammar(values: DataFrame, n: int) -> Grammar:
+    """An automaton of all ``n`` different values.
+
+    Its tree has the branches of every value at a fixed step in sorted order. Values with a common beginning stand together
+    there, so no beginning that as many values share as the step is long can be missed.
+    """
+    step = -(-n // BRANCHES)
+    places = values.select("value").orderBy("value").rdd.zipWithIndex()
+    return Grammar(places.filter(lambda p: p[1] % step == 0).map(lambda p: bytes(p[0][0])).collect(), _totals(values))
+
+
 def fit_formats(docs: DataFrame) -> Formats:
     """Learn credential formats and plain words from all documents.
 
-    Where a kind has more than ``EXAMPLES`` different examples, those with the lowest hashes build its automaton.
-
     Null and empty texts teach nothing. Without any example of a kind, none of that kind is learned.
     """
     texts = docs.select(F.col("text").cast("string").alias("text"))
     found = stored(texts.mapInArrow(_examples, "kind int, value binary").distinct())
-    values = {k: found.where(F.col("kind") == k).orderBy(F.xxhash64("value"), "value").limit(EXAMPLES) for k in (-1, 0, 1, 2)}
-    picked = values[-1].union(values[0]).union(values[1]).union(values[2]).toArrow()
-    by_kind = defaultdict(list)
-    for kind, value in zip(picked.column("kind").to_pylist(), picked.column("value").to_pylist(), strict=True):
-        by_kind[kind].append(value)
-    grammars = {k: Grammar(v) for k, v in sorted(by_kind.items())}
+    sizes = sorted((r.kind, r["count"]) for r in found.groupBy("kind").count().collect())
+    grammars = {k: _grammar(found.where(F.col("kind") == k), n) for k, n in sizes}
     plain = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(_PLAIN), F.lit(0)), F.lower))
     spread = texts.select(F.explode(plain).alias("word")).groupBy("word").count()
     words = spread.orderBy(F.desc("count"), "word").limit(WORDS).select("word").toArrow().column("word").to_pylist()

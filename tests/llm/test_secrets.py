@@ -93,6 +93,14 @@ def test_grammar_merges_alike_states():
     assert grammar.score(b"ID-01234567890123456789") > -3.5
 
 
+def test_every_example_counts(corpus):
+    rng = random.Random(3)
+    keys = {code(rng, "0123456789abcdef", 30) for _ in range(2500)}
+    formats = fit_formats(corpus([(i, f"see {k} there") for i, k in enumerate([*keys, "7" * 24])]))
+    assert formats.kinds[2].shortest == 24
+    assert sum(n for c in formats.kinds[2].count for s, n in c.items() if s == -1) == len(keys) + 1
+
+
 def test_every_document_teaches_its_words(corpus):
     letters = "abcdefghijklmnopqrstuvwxyz"
     words = ["w" + "".join(letters[i // 26**k % 26] for k in range(4)) for i in range(22_000)]
